@@ -28,6 +28,7 @@ from ballotline.operators import commands as C
 from ballotline.operators import leaders as L
 from ballotline.operators import tallies as T
 from ballotline.operators.buckets import SeqRange, seq_range
+from ballotline.plans import batches as BA
 from ballotline.plans import replay as R
 from ballotline.sources import inputs as I
 from ballotline.sources import notices as N
@@ -342,13 +343,25 @@ def replay_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
 def replay_from_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Continue from the stored counters and ballots; returns every reply."""
     t = Tables(spark, base_dir)
-    state = R.State(ballots=t.stored, opening=True)
+    state = R.State(ballots=t.stored, opening=t.roster.select("id", "votes"))
     out = out_dir or t.work_dir("replay-from-state")
     paths = R.replay(t.cmds, t.roster, out, state, t.span, t.skew)
     notices = N.read_notices(spark, paths["notices"])
     return notices.select("seq", decode_prefixed_hex(F.col("payload"))["text"].alias("reply"))
 
 
+def replay_in_batches(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Replay epoch by epoch with stored state and commit markers; all notices."""
+    t = Tables(spark, base_dir)
+    return BA.replay_in_batches(t.cmds, t.roster, root or t.work_dir("batches"), t.span, t.skew)
+
+
+def epoch_rollforward(spark: SparkSession, base_dir: str, root: str | None = None) -> DataFrame:
+    """Standings per epoch, each epoch rolled forward from the stored state."""
+    t = Tables(spark, base_dir)
+    return BA.epoch_rollforward(t.cmds, t.roster, root or t.work_dir("rollforward"), t.skew)
+
+
 # Audits
 
 

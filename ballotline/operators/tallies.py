@@ -35,15 +35,19 @@ def ballot_counts(ballots: DataFrame) -> DataFrame:
     return ballots.groupBy("candidate_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def tally(ballots: DataFrame, roster: DataFrame, opening: bool = False) -> DataFrame:
+def tally(ballots: DataFrame, roster: DataFrame, opening: bool | DataFrame = False) -> DataFrame:
     """Votes per roster candidate; candidates with none stay at 0.
 
-    With ``opening``, the roster's stored counters are added; otherwise every
-    candidate opens at 0.
+    ``opening`` gives the counters the tallies open at: ``True`` for the
+    roster's own ``votes``, a table of (``id``, ``votes``) for stored counters,
+    ``False`` for 0 everywhere.
     """
     counts = ballot_counts(ballots).withColumnRenamed("candidate_id", "id")
-    joined = roster.select("id", "name", "votes").join(counts, "id", "left")
-    start = F.col("votes") if opening else F.lit(0).cast("bigint")
+    base = roster.select("id", "name", "votes")
+    if isinstance(opening, DataFrame):
+        base = base.drop("votes").join(F.broadcast(opening.select("id", "votes")), "id", "left")
+    joined = base.join(counts, "id", "left")
+    start = F.coalesce(F.col("votes"), F.lit(0)) if opening is not False else F.lit(0).cast("bigint")
     return joined.select("id", "name", (start + F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("votes"))
 
 
@@ -122,7 +126,8 @@ def standings_by_epoch(ballots: DataFrame, epochs: DataFrame, roster: DataFrame)
     return ranked(summed.select("epoch_index", "id", "votes"), "epoch_index").select("epoch_index", "id", "votes", "rank")
 
 
-def _carry_rows(ballots_b: DataFrame, read_buckets: DataFrame, roster: DataFrame, opening: bool) -> DataFrame:
+def _carry_rows(ballots_b: DataFrame, read_buckets: DataFrame, roster: DataFrame,
+                opening: DataFrame | None) -> DataFrame:
     """Per (bucket with reads, candidate): ballots in earlier buckets (+ opening)."""
     counts = ballots_b.groupBy("bucket", F.col("candidate_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
     grid = for_each_candidate(read_buckets, roster).withColumn("n", F.lit(0).cast("bigint"))
@@ -130,19 +135,20 @@ def _carry_rows(ballots_b: DataFrame, read_buckets: DataFrame, roster: DataFrame
     # grid rows sort before the counts of their own bucket, so they see earlier buckets only
     running = Window.partitionBy("id").orderBy("bucket", "_grid").rowsBetween(Window.unboundedPreceding, 0)
     carry = rows.withColumn("carry", F.sum("n").over(running)).where(F.col("_grid") == 0).select("bucket", "id", "carry")
-    if opening:
-        start = F.broadcast(roster.select("id", F.col("votes").alias("_open")))
+    if opening is not None:
+        # opening counters are one row per candidate: bounded by the roster
+        start = F.broadcast(opening.select("id", F.col("votes").alias("_open")))
         carry = carry.join(start, "id").select("bucket", "id", (F.col("carry") + F.col("_open")).alias("carry"))
     return carry
 
 
 def standings_asof(reads: DataFrame, ballots: DataFrame, roster: DataFrame, span: int | None = None,
-                   opening: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
+                   opening: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every read with every candidate's votes before it, and the rank.
 
     ``reads`` has ``seq`` and the columns named in ``keep``; ``ballots`` has
     ``candidate_id`` and ``seq``.  Returns one row per read and candidate:
-    ``seq``, ``id``, ``votes`` (opening counter if ``opening``, plus ballots
+    ``seq``, ``id``, ``votes`` (the ``opening`` counter (``id``, ``votes``), if given, plus ballots
     with a lower seq), ``rank`` and the ``keep`` columns.
     """
     if span is None:

@@ -58,7 +58,7 @@ def test_outcomes_ballots_and_tally(small):
 
 def test_replay_from_stored_state(small):
     t, _, expected = small
-    state = R.State(ballots=t.stored, opening=True)
+    state = R.State(ballots=t.stored, opening=t.roster.select("id", "votes"))
     got = {r.seq: r.reply for r in R.render_replies(t.cmds, t.roster, state, span=t.span).collect()}
     assert got == expected.replies
 
@@ -76,7 +76,7 @@ def test_odd_tables_replies(odd):
 
 def test_odd_tables_from_state(odd):
     t, _, expected = odd
-    state = R.State(ballots=t.stored, opening=True)
+    state = R.State(ballots=t.stored, opening=t.roster.select("id", "votes"))
     replies = R.render_replies(t.cmds, t.roster, state, span=t.span)
     got = {r.seq: r.h for r in replies.select("seq", F.sha2(F.col("reply"), 256).alias("h")).collect()}
     assert got == {k: _digest(v) for k, v in expected.replies.items()}
