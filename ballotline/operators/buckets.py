@@ -52,6 +52,18 @@ def default_span(df: DataFrame, rows_per_bucket: int = ROWS_PER_BUCKET) -> int:
     return seq_range(df).span(rows_per_bucket, min_buckets=2 * cores)
 
 
+def work_partitions(spark) -> int:
+    """Tasks for CPU-heavy work after a shuffle: two per core, or the shuffle setting if larger.
+
+    Adaptive execution sizes post-shuffle tasks by bytes; where a few bytes
+    per row turn into much work per row (decoding, one row per candidate),
+    operators repartition to this count explicitly instead.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(2 * cores, configured)
+
+
 def bucket_of(seq: Column, span: int) -> Column:
     """The bucket of a seq: exact integer floor division, also for negatives."""
     return ((seq - F.pmod(seq, F.lit(span))) / F.lit(span)).cast("bigint")

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ballotline.operators.buckets import bucket_of, default_span
+from ballotline.operators.buckets import bucket_of, work_partitions, default_span
 from ballotline.sources.roster import for_each_candidate, roster_ids
 
 _LONG_MIN = -(2**63)
@@ -143,7 +143,8 @@ def _carry_rows(ballots_b: DataFrame, read_buckets: DataFrame, roster: DataFrame
 
 
 def standings_asof(reads: DataFrame, ballots: DataFrame, roster: DataFrame, span: int | None = None,
-                   opening: DataFrame | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+                   opening: DataFrame | None = None, keep: tuple[str, ...] = (),
+                   partitions: int | None = None) -> DataFrame:
     """Every read with every candidate's votes before it, and the rank.
 
     ``reads`` has ``seq`` and the columns named in ``keep``; ``ballots`` has
@@ -168,9 +169,12 @@ def standings_asof(reads: DataFrame, ballots: DataFrame, roster: DataFrame, span
         F.col("carry").cast("bigint").alias("d"),
     ).withColumns(keep_nulls)
     cols = ["bucket", "seq", "id", "_role", "d", *keep]
+    # The rows crossing this exchange are few bytes each, but every read becomes
+    # one row per candidate after it; an explicit partition count keeps adaptive
+    # execution from merging the buckets into a handful of tasks.
     events = (
         read_rows.select(*cols).unionByName(ballot_rows.select(*cols)).unionByName(carry_rows.select(*cols))
-        .repartition("bucket")
+        .repartition(partitions or work_partitions(reads.sparkSession), "bucket")
     )
     # a read becomes one row per candidate after the exchange, map-side
     expanded = _expand_reads(events, roster)

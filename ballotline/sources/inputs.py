@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotline import schemas
+from ballotline.operators.buckets import work_partitions
 
 ADVANCE = "advance_state"
 INSPECT = "inspect_state"
@@ -53,7 +54,9 @@ def collapse_copies(raw: DataFrame) -> DataFrame:
             *[F.col("metadata")[f].alias(f) for f in _METADATA_FIELDS],
         )
     )
-    collapsed = raw.groupBy("seq").agg(first.alias("c"), F.count(F.lit(1)).alias("copies"))
+    # decoding runs right after this exchange: give it a task per core at least
+    spread = raw.repartition(work_partitions(raw.sparkSession), "seq")
+    collapsed = spread.groupBy("seq").agg(first.alias("c"), F.count(F.lit(1)).alias("copies"))
     return collapsed.select(
         "seq",
         F.col("c.request_type").alias("request_type"),
