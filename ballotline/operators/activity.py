@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ballotline.operators import ballots as B
 from ballotline.operators.commands import QUARANTINE_REASONS, REPLY_KINDS
+from ballotline.sources.inputs import FIRST_COPIES_SQL
 
 def _one():
     return F.lit(1)
@@ -264,3 +265,16 @@ def _scored(logged: DataFrame, names: list[str], medians: dict[str, float], mads
         "msg_sender", *[F.col(n).cast("bigint").alias(n) for n in names],
         F.col("_best.z").alias("score"), F.col("_best.feature").alias("reason"),
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+TOP_SENDERS_SQL = f"""
+WITH {FIRST_COPIES_SQL},
+counts AS (
+  SELECT metadata.msg_sender AS msg_sender, count(*) AS inputs FROM first_copies
+  WHERE request_type = 'advance_state' AND metadata.msg_sender IS NOT NULL GROUP BY 1
+)
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY inputs DESC, msg_sender) AS rank, msg_sender, inputs FROM counts
+) WHERE rank <= 20
+"""

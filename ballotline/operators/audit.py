@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ballotline.functions.hexcodec import decode_prefixed_hex
 from ballotline.operators.buckets import key_span, strict_prefix
-from ballotline.sources.inputs import ADVANCE, INSPECT
+from ballotline.sources.inputs import ADVANCE, FIRST_COPIES_SQL, INSPECT
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
@@ -186,3 +186,89 @@ def notice_reply_summary(decoded: DataFrame) -> DataFrame:
     return decoded.groupBy("session_id", "epoch_index", category.alias("category")).agg(
         F.count(F.lit(1)).alias("notices")
     )
+
+
+# Reference SQL (DuckDB) for the audits, used by the tests.
+DEDUPE_REDELIVERIES_SQL = """
+SELECT seq, count(*) AS copies, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+  count(*) - count(DISTINCT row(request_type, metadata, payload, received_at)) AS exact_copies,
+  count(DISTINCT row(request_type, metadata, payload)) = 1 AS consistent
+FROM rollup_inputs GROUP BY seq HAVING count(*) >= 2
+"""
+
+LATE_ARRIVALS_SQL = """
+WITH pairs AS (SELECT DISTINCT seq, received_at FROM rollup_inputs),
+scanned AS (
+  SELECT seq, received_at,
+    min(epoch_us(received_at)) OVER (ORDER BY seq DESC RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS earliest_higher,
+    max(seq) OVER (ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS overtaken_by
+  FROM pairs
+)
+SELECT seq, received_at, overtaken_by, (epoch_us(received_at) - earliest_higher) / 1000000.0 AS lag_seconds
+FROM scanned WHERE earliest_higher < epoch_us(received_at)
+"""
+
+VALIDATE_METADATA_SQL = f"""
+WITH {FIRST_COPIES_SQL}
+SELECT * FROM (
+  SELECT seq, metadata.msg_sender AS msg_sender,
+    CASE WHEN metadata IS NULL THEN 'no_metadata'
+         WHEN metadata.msg_sender IS NULL THEN 'no_sender'
+         WHEN NOT regexp_full_match(metadata.msg_sender, '0x[0-9a-f]{{40}}') THEN 'bad_sender'
+         WHEN metadata.epoch_index IS NULL OR metadata.input_index IS NULL THEN 'no_epoch'
+         WHEN coalesce(metadata.timestamp, 0) = 0 OR coalesce(metadata.block_number, 0) = 0 THEN 'zero_time'
+    END AS problem
+  FROM first_copies WHERE request_type = 'advance_state'
+) WHERE problem IS NOT NULL
+"""
+
+SENDER_CASE_VARIANTS_SQL = f"""
+WITH {FIRST_COPIES_SQL}
+SELECT translate(metadata.msg_sender, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS address,
+  count(DISTINCT metadata.msg_sender) AS spellings, count(*) AS inputs
+FROM first_copies WHERE request_type = 'advance_state' AND metadata.msg_sender IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT metadata.msg_sender) >= 2
+"""
+
+INDEX_CONSISTENCY_SQL = f"""
+WITH {FIRST_COPIES_SQL},
+placed AS (
+  SELECT seq, metadata.epoch_index AS epoch_index, metadata.input_index AS input_index FROM first_copies
+  WHERE metadata.epoch_index IS NOT NULL AND metadata.input_index IS NOT NULL
+),
+scanned AS (
+  SELECT *, count(*) OVER (PARTITION BY epoch_index, input_index) AS holders,
+    max(epoch_index) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_epoch_before,
+    max(input_index) OVER (PARTITION BY epoch_index ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+      AS max_index_before
+  FROM placed
+)
+SELECT * FROM (
+  SELECT seq, epoch_index, input_index,
+    CASE WHEN holders > 1 THEN 'duplicate_position'
+         WHEN max_epoch_before > epoch_index THEN 'epoch_backwards'
+         WHEN max_index_before >= input_index THEN 'index_backwards' END AS problem
+  FROM scanned
+) WHERE problem IS NOT NULL
+"""
+
+DUPLICATE_SUBMISSIONS_SQL = """
+SELECT submission_id, first_id AS first_submission_id,
+  (epoch_us(submitted_at) - epoch_us(first_at)) / 1000000.0 AS seconds_after
+FROM (
+  SELECT *, first_value(submission_id) OVER w AS first_id, first_value(submitted_at) OVER w AS first_at,
+    row_number() OVER w AS rn
+  FROM cli_submissions
+  WINDOW w AS (PARTITION BY signer, network, input ORDER BY submitted_at, submission_id)
+) WHERE rn > 1
+"""
+
+INSPECT_PAYLOAD_SUMMARY_SQL = f"""
+WITH {FIRST_COPIES_SQL}
+SELECT text, count(*) AS requests FROM (
+  SELECT CASE WHEN payload IS NOT NULL AND length(payload) >= 2
+                   AND regexp_full_match(substr(payload, 3), '([0-9a-fA-F]{{2}})*')
+              THEN try(decode(unhex(substr(payload, 3)))) END AS text
+  FROM first_copies WHERE request_type = 'inspect_state'
+) GROUP BY text
+"""

@@ -183,3 +183,9 @@ def orphan_ballots(stored: DataFrame, roster: DataFrame) -> DataFrame:
     """Stored ballots naming no roster candidate (exact match)."""
     ids = F.broadcast(roster.select(F.col("id").alias("candidate_id")))
     return stored.join(ids, "candidate_id", "left_anti").select("user", "candidate_id", "seq")
+
+
+# Reference SQL (DuckDB), used by the tests.
+ORPHAN_BALLOTS_SQL = """
+SELECT "user", candidate_id, seq FROM voter_ballots WHERE candidate_id NOT IN (SELECT id FROM roster)
+"""

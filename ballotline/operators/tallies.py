@@ -218,3 +218,12 @@ def running_tally(ballots: DataFrame, span: int | None = None) -> DataFrame:
     return counted.join(carry, ["bucket", "candidate_id"]).select(
         "seq", "candidate_id", (F.col("carry") + F.col("inside")).cast("bigint").alias("votes")
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+RECONCILE_TALLIES_SQL = """
+SELECT coalesce(r.id, b.candidate_id) AS id, r.votes AS stored_votes, coalesce(b.n, 0) AS ballots,
+  r.votes - coalesce(b.n, 0) AS difference, coalesce(r.votes - coalesce(b.n, 0) = 0, false) AS agrees
+FROM roster r FULL OUTER JOIN (SELECT candidate_id, count(*) AS n FROM voter_ballots GROUP BY 1) b
+  ON r.id = b.candidate_id
+"""

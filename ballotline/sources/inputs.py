@@ -90,3 +90,38 @@ def split_requests(log: DataFrame) -> DataFrame:
 def inspect_reports(log: DataFrame) -> DataFrame:
     """Every inspect request's payload, exactly as stored and never decoded."""
     return log.where(F.col("request_type") == INSPECT).select("seq", "payload")
+
+
+# Reference SQL (DuckDB) over the raw table, used by the tests.
+FIRST_COPIES_SQL = """
+first_copies AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *,
+      row_number() OVER (PARTITION BY seq ORDER BY received_at, request_type NULLS FIRST, payload NULLS FIRST) AS rn,
+      count(*) OVER (PARTITION BY seq) AS copies,
+      min(received_at) OVER (PARTITION BY seq) AS first_received_at
+    FROM rollup_inputs
+  ) WHERE rn = 1
+)"""
+
+INPUT_LOG_SQL = f"""
+WITH {FIRST_COPIES_SQL}
+SELECT seq, request_type, metadata.msg_sender AS msg_sender, metadata.epoch_index AS epoch_index,
+  metadata.input_index AS input_index, metadata.block_number AS block_number, metadata.timestamp AS "timestamp",
+  payload, first_received_at AS received_at, copies
+FROM first_copies
+"""
+
+SPLIT_REQUESTS_SQL = f"""
+WITH {FIRST_COPIES_SQL}
+SELECT seq, request_type,
+  CASE WHEN request_type = 'advance_state' THEN 'advance'
+       WHEN request_type = 'inspect_state' THEN 'inspect'
+       ELSE 'bad_request_type' END AS class
+FROM first_copies
+"""
+
+INSPECT_REPORTS_SQL = f"""
+WITH {FIRST_COPIES_SQL}
+SELECT seq, payload FROM first_copies WHERE request_type = 'inspect_state'
+"""

@@ -58,3 +58,13 @@ def notices_by_epoch(indexed: DataFrame, session_id: str | None = None, epoch_in
         "payload",
         decode_bare_hex(F.col("payload")).alias("text"),
     )
+
+
+# Reference SQL (DuckDB), used by the tests.
+NOTICES_BY_EPOCH_SQL = """
+SELECT *, try(decode(unhex(payload))) AS text FROM (
+  SELECT session_id, CAST(epoch_index AS BIGINT) AS epoch_index, CAST(input_index AS BIGINT) AS input_index,
+    CAST(notice_index AS BIGINT) AS notice_index, min(payload) AS payload
+  FROM indexed_notices GROUP BY session_id, epoch_index, input_index, notice_index
+)
+"""

@@ -109,3 +109,9 @@ def for_each_candidate(df: DataFrame, roster: DataFrame, name: str = "id") -> Da
     """One row per input row and roster candidate, the candidate in ``name``."""
     ids = roster_ids(roster)
     return df.withColumn(name, F.explode(F.array(*[F.lit(i) for i in ids])))
+
+
+# Reference SQL (DuckDB), used by the tests.
+LOAD_ROSTER_SQL = """
+SELECT id, name, votes AS opening_votes, image, brief_introduction FROM roster
+"""

@@ -32,3 +32,13 @@ def preflight(subs: DataFrame) -> DataFrame:
     encoded = encode_submissions(subs).withColumnRenamed("signer", "user")
     routed = route_payloads(encoded, payload="payload", user="user")
     return routed.select("submission_id", "kind", F.col("route_reason").alias("reason"))
+
+
+# Reference SQL (DuckDB), used by the tests.
+ENCODE_SUBMISSIONS_SQL = """
+SELECT submission_id, signer,
+  CASE WHEN input IS NULL THEN NULL WHEN starts_with(input, '0x') THEN input
+       ELSE '0x' || lower(hex(encode(input))) END AS payload,
+  CASE WHEN input IS NULL THEN NULL ELSE NOT starts_with(input, '0x') END AS encoded
+FROM cli_submissions
+"""
