@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotline.functions import hexcodec, jsoncmd, render
+from ballotline.session import configure
 from ballotline.sources.inputs import BAD_REQUEST_TYPE, request_class
 
 VOTE = "VOTE"
@@ -55,6 +56,7 @@ def route_payloads(df: DataFrame, payload: str = "payload", user: str = "user")
     ``quantity``, ``quantity_type``, ``claimed_user`` (a string ``user`` key
     inside the payload, which the rules ignore) and ``kind``.
     """
+    configure(df.sparkSession)  # duplicate JSON keys must parse, last value winning
     decoded = hexcodec.decode_prefixed_hex(F.col(payload))
     step1 = df.withColumns({"_d": decoded}).withColumns(
         {"text": F.col("_d.text"), "_decode_reason": F.col("_d.reason")}

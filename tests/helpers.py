@@ -25,3 +25,12 @@ def raw_log(spark: SparkSession, rows: list[tuple]) -> DataFrame:
         payload = text if text is None or text.startswith("0x") or text.startswith("XX") else hex_of(text)
         out.append((seq, request_type, md, payload, T0 + dt.timedelta(seconds=i)))
     return spark.createDataFrame(out, schemas.RAW_INPUTS)
+
+
+def payload_log(spark: SparkSession, rows: list[tuple]) -> DataFrame:
+    """A landing log of advance inputs from (seq, sender, payload as stored) tuples."""
+    out = [
+        (seq, "advance_state", (sender, 0, seq, 1000 + seq, 1772400000 + seq), payload, T0 + dt.timedelta(seconds=seq))
+        for seq, sender, payload in rows
+    ]
+    return spark.createDataFrame(out, schemas.RAW_INPUTS)
