@@ -13,6 +13,7 @@ wrote, read back.
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -37,6 +38,20 @@ from ballotline.sources import state as S
 from ballotline.sources import submissions as SUB
 
 
+_COMMANDS: dict[tuple, str] = {}
+
+
+def _log_version(path: str) -> tuple | None:
+    """Paths, sizes and modification times of a local log's files; None elsewhere."""
+    local = path[len("file:"):] if path.startswith("file:") else path
+    if "://" in local or not os.path.exists(local):
+        return None
+    files = [local] if os.path.isfile(local) else sorted(
+        os.path.join(d, f) for d, _, names in os.walk(local) for f in names if not f.startswith((".", "_"))
+    )
+    return tuple((f, os.stat(f).st_size, os.stat(f).st_mtime_ns) for f in files)
+
+
 @dataclass
 class Tables:
     """The service's tables under one folder, read with declared schemas."""
@@ -64,9 +79,19 @@ class Tables:
 
         Decoding and JSON parsing are the costliest per-row work, and many
         branches read the result; reading it back also lets each branch scan
-        only its columns, with filters on ``kind`` pushed into the scan.
+        only its columns, with filters on ``kind`` pushed into the scan.  The
+        table is reused by later jobs of the same session while the log's
+        files are unchanged (same paths, sizes and modification times).
         """
-        return C.materialize(C.commands(self.log), self.work_dir("commands"))
+        version = _log_version(self.path("rollup_inputs"))
+        key = (id(self.spark), version)
+        if version is not None and key in _COMMANDS:
+            return self.spark.read.parquet(_COMMANDS[key])
+        path = self.work_dir("commands")
+        table = C.materialize(C.commands(self.log), path)
+        if version is not None:
+            _COMMANDS[key] = path
+        return table
 
     @cached_property
     def roster(self) -> DataFrame:
