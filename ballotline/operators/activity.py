@@ -267,7 +267,7 @@ def _scored(logged: DataFrame, names: list[str], medians: dict[str, float], mads
     )
 
 
-# Reference SQL (DuckDB), used by the tests.
+# SQL stating the expected result (DuckDB), checked by the tests.
 TOP_SENDERS_SQL = f"""
 WITH {FIRST_COPIES_SQL},
 counts AS (

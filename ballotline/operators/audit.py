@@ -188,7 +188,7 @@ def notice_reply_summary(decoded: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) for the audits, used by the tests.
+# SQL stating the audits' expected results (DuckDB), checked by the tests.
 DEDUPE_REDELIVERIES_SQL = """
 SELECT seq, count(*) AS copies, min(received_at) AS first_received_at, max(received_at) AS last_received_at,
   count(*) - count(DISTINCT row(request_type, metadata, payload, received_at)) AS exact_copies,

@@ -185,7 +185,7 @@ def orphan_ballots(stored: DataFrame, roster: DataFrame) -> DataFrame:
     return stored.join(ids, "candidate_id", "left_anti").select("user", "candidate_id", "seq")
 
 
-# Reference SQL (DuckDB), used by the tests.
+# SQL stating the expected result (DuckDB), checked by the tests.
 ORPHAN_BALLOTS_SQL = """
 SELECT "user", candidate_id, seq FROM voter_ballots WHERE candidate_id NOT IN (SELECT id FROM roster)
 """

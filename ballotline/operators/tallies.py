@@ -220,7 +220,7 @@ def running_tally(ballots: DataFrame, span: int | None = None) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB), used by the tests.
+# SQL stating the expected result (DuckDB), checked by the tests.
 RECONCILE_TALLIES_SQL = """
 SELECT coalesce(r.id, b.candidate_id) AS id, r.votes AS stored_votes, coalesce(b.n, 0) AS ballots,
   r.votes - coalesce(b.n, 0) AS difference, coalesce(r.votes - coalesce(b.n, 0) = 0, false) AS agrees

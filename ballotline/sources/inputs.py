@@ -92,7 +92,7 @@ def inspect_reports(log: DataFrame) -> DataFrame:
     return log.where(F.col("request_type") == INSPECT).select("seq", "payload")
 
 
-# Reference SQL (DuckDB) over the raw table, used by the tests.
+# SQL stating the expected results over the raw table (DuckDB), checked by the tests.
 FIRST_COPIES_SQL = """
 first_copies AS (
   SELECT * EXCLUDE (rn) FROM (

@@ -60,7 +60,7 @@ def notices_by_epoch(indexed: DataFrame, session_id: str | None = None, epoch_in
     )
 
 
-# Reference SQL (DuckDB), used by the tests.
+# SQL stating the expected result (DuckDB), checked by the tests.
 NOTICES_BY_EPOCH_SQL = """
 SELECT *, try(decode(unhex(payload))) AS text FROM (
   SELECT session_id, CAST(epoch_index AS BIGINT) AS epoch_index, CAST(input_index AS BIGINT) AS input_index,

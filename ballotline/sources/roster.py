@@ -111,7 +111,7 @@ def for_each_candidate(df: DataFrame, roster: DataFrame, name: str = "id") -> Da
     return df.withColumn(name, F.explode(F.array(*[F.lit(i) for i in ids])))
 
 
-# Reference SQL (DuckDB), used by the tests.
+# SQL stating the expected result (DuckDB), checked by the tests.
 LOAD_ROSTER_SQL = """
 SELECT id, name, votes AS opening_votes, image, brief_introduction FROM roster
 """

@@ -34,7 +34,7 @@ def preflight(subs: DataFrame) -> DataFrame:
     return routed.select("submission_id", "kind", F.col("route_reason").alias("reason"))
 
 
-# Reference SQL (DuckDB), used by the tests.
+# SQL stating the expected result (DuckDB), checked by the tests.
 ENCODE_SUBMISSIONS_SQL = """
 SELECT submission_id, signer,
   CASE WHEN input IS NULL THEN NULL WHEN starts_with(input, '0x') THEN input

@@ -1,4 +1,4 @@
-"""Queries with reference SQL agree with it, run by DuckDB over the same tables."""
+"""Queries agree with SQL stating their expected results, run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -51,7 +51,7 @@ def _rows(rows):
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, name, folder):
+def test_matches_expected_sql(spark, name, folder):
     base = data_dir(folder)
     job, sql = CASES[name]
     con = duckdb.connect()
