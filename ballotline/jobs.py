@@ -411,6 +411,11 @@ def index_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
     return AU.index_consistency(t.log, t.span)
 
 
+def quarantine_by_epoch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Quarantined inputs per epoch and reason, with their share of the epoch."""
+    return AU.quarantine_by_epoch(Tables(spark, base_dir).cmds)
+
+
 def inspect_payload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     return AU.inspect_payload_summary(Tables(spark, base_dir).log)
 

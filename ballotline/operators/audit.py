@@ -272,3 +272,21 @@ SELECT text, count(*) AS requests FROM (
   FROM first_copies WHERE request_type = 'inspect_state'
 ) GROUP BY text
 """
+
+
+def quarantine_by_epoch(cmds: DataFrame) -> DataFrame:
+    """Quarantined inputs per epoch and reason, and their share of the epoch's inputs.
+
+    A monitor for the data feeding the service: a jump in one reason in one
+    epoch points at a broken client or a bad deployment.  Inputs without an
+    epoch form their own group (``epoch_index`` null).
+    """
+    per_epoch = cmds.groupBy("epoch_index").agg(F.count(F.lit(1)).alias("_inputs"))
+    bad = cmds.where(F.col("kind") == "quarantined").groupBy("epoch_index", "reason").agg(
+        F.count(F.lit(1)).alias("quarantined")
+    )
+    joined = bad.join(per_epoch, bad["epoch_index"].eqNullSafe(per_epoch["epoch_index"])).drop(per_epoch["epoch_index"])
+    return joined.select(
+        "epoch_index", "reason", F.col("quarantined").cast("bigint").alias("quarantined"),
+        (F.col("quarantined") / F.col("_inputs")).alias("share"),
+    )

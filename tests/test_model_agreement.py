@@ -86,3 +86,16 @@ def test_odd_tables_quarantine(odd):
     t, expected, _ = odd
     quarantine = {r.seq: r.reason for r in t.cmds.where(F.col("kind") == "quarantined").collect()}
     assert quarantine == expected.quarantine
+
+
+def test_quarantine_by_epoch(small, spark, small_dir):
+    t, expected, _ = small
+    epochs = {r.seq: r.epoch_index for r in t.log.select("seq", "epoch_index").collect()}
+    counts, inputs = {}, {}
+    for seq, epoch in epochs.items():
+        inputs[epoch] = inputs.get(epoch, 0) + 1
+    for seq, reason in expected.quarantine.items():
+        key = (epochs[seq], reason)
+        counts[key] = counts.get(key, 0) + 1
+    got = {(r.epoch_index, r.reason): (r.quarantined, round(r.share, 9)) for r in jobs.quarantine_by_epoch(spark, small_dir).collect()}
+    assert got == {k: (v, round(v / inputs[k[0]], 9)) for k, v in counts.items()}
