@@ -152,7 +152,7 @@ def voted_candidate_answers(decided: DataFrame) -> DataFrame:
 
 def refusal_rate_by_epoch(decided: DataFrame) -> DataFrame:
     """Per epoch: vote attempts, outcomes and the share refused."""
-    votes = decided.where(F.col("kind") == "vote")
+    votes = decided.where((F.col("kind") == "vote") & F.col("epoch_index").isNotNull())
     per = votes.groupBy("epoch_index").agg(
         F.count(_one()).cast("bigint").alias("attempts"),
         F.count_if(F.col("outcome") == B.ACCEPTED).cast("bigint").alias("accepted"),

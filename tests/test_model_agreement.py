@@ -99,3 +99,18 @@ def test_quarantine_by_epoch(small, spark, small_dir):
         counts[key] = counts.get(key, 0) + 1
     got = {(r.epoch_index, r.reason): (r.quarantined, round(r.share, 9)) for r in jobs.quarantine_by_epoch(spark, small_dir).collect()}
     assert got == {k: (v, round(v / inputs[k[0]], 9)) for k, v in counts.items()}
+
+
+def test_lead_changes_brute_force(small, spark, small_dir):
+    t, expected, _ = small
+    ids = sorted((r.id for r in t.roster.collect()), key=lambda s: s.encode("utf-8"))
+    counts = {i: 0 for i in ids}
+    leader, changes = ids[0], {}
+    for user, (cid, seq) in sorted(expected.ballots.items(), key=lambda kv: kv[1][1]):
+        counts[cid] += 1
+        best = min(ids, key=lambda i: (-counts[i], i.encode("utf-8")))
+        if best != leader:
+            changes[seq] = (best, leader, counts[best])
+            leader = best
+    got = {r.seq: (r.leader, r.previous_leader, r.leader_votes) for r in jobs.lead_changes(spark, small_dir).collect()}
+    assert got == changes
