@@ -186,7 +186,7 @@ def inspect_reports(spark: SparkSession, base_dir: str) -> DataFrame:
     """Inspect payloads echoed as reports; written as a table and read back."""
     t = Tables(spark, base_dir)
     out = t.work_dir("reports")
-    I.inspect_reports(t.log).write.mode("overwrite").parquet(out)
+    I.inspect_reports(t.log).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -257,7 +257,7 @@ def append_ballots(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored ballots plus the log's new ones; written as a table and read back."""
     t = Tables(spark, base_dir)
     out = t.work_dir("ballots")
-    B.append_ballots(t.stored, t.new_ballots_after_stored).write.mode("overwrite").parquet(out)
+    B.append_ballots(t.stored, t.new_ballots_after_stored).write.parquet(out)
     return spark.read.parquet(out)
 
 
@@ -291,7 +291,7 @@ def increment_tally(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored counters plus new ballots; the result is stored as the next counters."""
     t = Tables(spark, base_dir)
     out = t.work_dir("counters")
-    T.increment_tally(t.new_ballots_after_stored, t.roster).write.mode("overwrite").parquet(out)
+    T.increment_tally(t.new_ballots_after_stored, t.roster).write.parquet(out)
     return spark.read.parquet(out)
 
 

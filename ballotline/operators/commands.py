@@ -163,14 +163,14 @@ def commands(log: DataFrame) -> DataFrame:
 
 
 def materialize(cmds: DataFrame, path: str) -> DataFrame:
-    """Write the routed commands to ``path`` and read them back as a table.
+    """Write the routed commands to the new folder ``path`` and read them back.
 
     Downstream filters on ``kind`` or ``reason`` then read stored columns
     instead of re-deriving them; without this, the optimizer pushes such
     filters below the parsing projections and inlines the whole decoding
     expression into every predicate.
     """
-    cmds.write.mode("overwrite").parquet(path)
+    cmds.write.parquet(path)
     return cmds.sparkSession.read.parquet(path)
 
 

@@ -21,8 +21,12 @@ def notices_from_replies(replies: DataFrame) -> DataFrame:
 
 
 def write_notices(notices: DataFrame, path: str) -> None:
-    """Write notices partitioned by ``epoch_index``; a rerun replaces them."""
-    notices.write.mode("overwrite").partitionBy("epoch_index").parquet(path)
+    """Write notices partitioned by ``epoch_index`` to a new folder.
+
+    Existing data is never replaced: a rerun writes its own new folder, so
+    every folder holds one run's notices, each exactly once.
+    """
+    notices.write.partitionBy("epoch_index").parquet(path)
 
 
 def read_notices(spark: SparkSession, path: str) -> DataFrame:
