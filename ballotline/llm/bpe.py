@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import re
+from functools import lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -23,13 +24,13 @@ import regex
 from pyspark.sql import DataFrame
 
 from ballotline.llm.common import id_and_text, map_batches
-from ballotline.llm.subwords import INNER_SPACE, MARKS, byte_alphabet
+from ballotline.llm.subwords import INNER_SPACE, MARKS, byte_alphabet, trim
 
 # How the byte-level vocabularies cut text into words before merging.
 WORDS = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 )
-REMEMBERED = 300_000
+REMEMBERED = 500_000
 NO_LIMIT = 1 << 30
 START = -1
 
@@ -124,8 +125,7 @@ class PrefixCodec:
     def forget(self) -> None:
         """Keep the memory of a long task bounded; called between batches."""
         for known in (self.first, self.rest, self.fit):
-            if len(known) > REMEMBERED:
-                known.clear()
+            trim(known, REMEMBERED)
 
 
 class Remembered(dict):
@@ -142,11 +142,17 @@ class Remembered(dict):
             ids = (*self[piece[:-1]], *self.codec.encode_word(piece[-1]))
         else:
             ids = tuple(self.codec.encode_plain(self.prefix + piece))
-        if len(piece) <= 64 and len(self) <= REMEMBERED:
+        if len(piece) <= 64:
             self[piece] = ids
         return ids
 
 
+@lru_cache(maxsize=1)
+def prefix_codec(tokenizer_json: str) -> PrefixCodec:
+    """One codec for all tasks of a Python worker, so that it learns each word once."""
+    return PrefixCodec(tokenizer_json)
+
+
 def encode_and_decode(
     docs: DataFrame, tokenizer_json: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -158,7 +164,7 @@ def encode_and_decode(
     """
 
     def make():
-        codec = PrefixCodec(tokenizer_json)
+        codec = prefix_codec(tokenizer_json)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids = [codec.encode(text) for text in batch.column("text").to_pylist()]

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotline.llm.common import id_and_text, map_batches, stored
-from ballotline.llm.subwords import SubwordEncoder
+from ballotline.llm.subwords import subword_encoder
 
 TIERS = (512, 1024, 2048, 4096)
 STEP_SEQUENCES = 256
@@ -45,7 +45,7 @@ def encode_pieces(
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def make():
-        encoder = SubwordEncoder(tokenizer_json)
+        encoder = subword_encoder(tokenizer_json)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             row, start, length, crc, total = [], [], [], [], []

@@ -9,6 +9,8 @@ white space, or a special token) are encoded whole.
 from __future__ import annotations
 
 import re
+from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 from tokenizers import Tokenizer
@@ -17,7 +19,7 @@ from tokenizers import Tokenizer
 INNER_SPACE = re.compile(r"\s \s")
 # Marks that always form a token of their own after a letter.
 MARKS = frozenset(".,;:!?)")
-REMEMBERED = 400_000
+REMEMBERED = 800_000
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -31,6 +33,13 @@ def byte_alphabet() -> dict[int, str]:
     return {b: chr(b) for b in plain} | {b: chr(256 + i) for i, b in enumerate(others)}
 
 
+def trim(known: dict, most: int) -> None:
+    """Forget the later half of a full memory; frequent words came early."""
+    if len(known) > most:
+        for key in list(islice(known, most // 2, None)):
+            del known[key]
+
+
 class Pieces(dict):
     """Piece of text -> its ids as little-endian unsigned 32-bit integers."""
 
@@ -89,8 +98,13 @@ class SubwordEncoder:
             any(s in text for s in self.special) or INNER_SPACE.search(text)
         ):
             return self.first.whole(text)
-        for known in (self.first, self.rest):
-            if len(known) > REMEMBERED:
-                known.clear()
+        trim(self.first, REMEMBERED)
+        trim(self.rest, REMEMBERED)
         head, *tail = text.split(" ")
         return self.first[head] + b"".join(map(self.rest.__getitem__, tail))
+
+
+@lru_cache(maxsize=1)
+def subword_encoder(tokenizer_json: str) -> SubwordEncoder:
+    """One encoder for all tasks of a Python worker, so that it learns each word once."""
+    return SubwordEncoder(tokenizer_json)

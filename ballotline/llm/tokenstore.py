@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ballotline.llm.common import BATCH_ROWS, id_and_text
-from ballotline.llm.subwords import SubwordEncoder
+from ballotline.llm.subwords import subword_encoder
 
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
@@ -66,7 +66,7 @@ def write_tokens(
     end = end_id.to_bytes(ID_BYTES, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = SubwordEncoder(tokenizer_json)
+        encoder = subword_encoder(tokenizer_json)
         shard, block, size = TaskContext.get().partitionId(), 0, block_ids * ID_BYTES
         waiting, begun = bytearray(), []
         arrow_schema = None
