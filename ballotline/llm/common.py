@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from ballotline.session import fresh_dir
 
 BATCH_ROWS = 1000
+FILTER_BITS = 1 << 23
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,20 +65,40 @@ def with_group_facts(
     return rows.join(by_part, [*keys, "_part"]).drop("_part")
 
 
+def flag_possible(df: DataFrame, column: Column, ids: DataFrame, flag: str) -> DataFrame:
+    """Add a boolean that is true for every row whose ``column`` is among ``ids``, and for few others.
+
+    The ids (one column) are hashed into a bitmap of fixed size, so it can be
+    broadcast at any scale; the more ids, the more other rows pass as well.
+    """
+    def place(x: Column) -> tuple[Column, Column]:
+        slot = F.pmod(F.xxhash64(x), F.lit(FILTER_BITS))
+        return F.floor(slot / 64), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+
+    word, bit = place(F.col(ids.columns[0]))
+    words = ids.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    word, bit = place(column)
+    hit = F.coalesce(F.col("_bits").bitwiseAND(bit) != 0, F.lit(False))
+    return df.join(F.broadcast(words), word == F.col("_word"), "left").withColumn(flag, hit).drop("_word", "_bits")
+
+
 def map_batches(
-    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str | StructType
+    df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str | StructType,
+    batch_rows: int | None = None,
 ) -> DataFrame:
     """Apply a function to every Arrow batch; ``make`` builds it once per task.
 
     Batches are kept to BATCH_ROWS rows, since a single text can be long.
+    Rows that are themselves large can be handed to ``make``'s function in
+    slices of ``batch_rows``.
     """
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = make()
         for batch in batches:
-            if batch.num_rows:
-                yield work(batch)
+            for at in range(0, batch.num_rows, batch_rows or BATCH_ROWS):
+                yield work(batch.slice(at, batch_rows or BATCH_ROWS))
 
     return df.mapInArrow(run, schema)
 

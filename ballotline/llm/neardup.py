@@ -13,20 +13,18 @@ any share of the documents, so pairs are never listed within one:
 1. in small bands all pairs are proposed, in large ones each document with the
    band's smallest id; the strongest proposal of each document is checked first,
 2. then the other proposals, if they would still join two components,
-3. last, a document that shares a large band with a component but isn't linked
-   to it is compared with all its members, in blocks, by their sketches.
+3. and a document that shares a large band with a component but isn't linked
+   to it is compared with all its members, block by block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotline.llm.common import id_and_text, map_batches, stored, with_group_facts
+from ballotline.llm.common import flag_possible, id_and_text, map_batches, stored, with_group_facts
 
 BAND = 5
 BANDS = 40
@@ -35,7 +33,7 @@ MANTISSA_BITS = 10
 # Two different minima share their octave about one time in three.
 CHANCE_EQUAL = 2.0**-MANTISSA_BITS / 3
 SMALL_BAND = 24
-BLOCK = 256
+BLOCK = 64
 # Sketches may miss the true similarity by 3.5 standard deviations.
 SLACK = 3.5 * (0.8 * 0.2 / REGISTERS) ** 0.5
 BYTES_AT_ONCE = 1 << 20
@@ -183,20 +181,37 @@ def proposals(bands: DataFrame) -> DataFrame:
     return stars.unionByName(pairs).groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("large").alias("large"))
 
 
-def compare(pairs: DataFrame, values: DataFrame, test: Callable[[bytes, bytes], bool]) -> DataFrame:
-    """The pairs whose two values (binary, by ``id``) pass a test."""
-    one = values.select(F.col("id").alias("a"), F.col("value").alias("value_a"))
-    other = values.select(F.col("id").alias("b"), F.col("value").alias("value_b"))
+class Likeness:
+    """Whether two documents are linked: first by their sketches, then by their sets."""
+
+    def __init__(self, percent: int):
+        self.percent, self.least = percent, percent / 100 - SLACK
+
+    def promising(self, one: bytes, others: bytes) -> np.ndarray:
+        """Which of several sketches may belong to linked sets."""
+        equal = np.frombuffer(others, "<u2").reshape(-1, REGISTERS) == np.frombuffer(one, "<u2")
+        return similarity(equal.mean(axis=1)) >= self.least
+
+    def linked(self, one: bytes, other: bytes) -> bool:
+        x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        return 100 * both >= self.percent * (len(x) + len(y) - both)
+
+
+def confirm(pairs: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """The pairs that are linked; ``members`` has each document's sketch and set."""
+    one, other = (members.select(*[F.col(c).alias(f"{c}_{end}") for c in members.columns]) for end in "ab")
 
     def make():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            good = [test(x, y) for x, y in zip(batch.column("value_a").to_pylist(), batch.column("value_b").to_pylist())]
+            values = zip(*(batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "set_a", "set_b")))
+            good = [bool(likeness.promising(p, q)[0]) and likeness.linked(x, y) for p, q, x, y in values]
             return batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
         return work
 
-    joined = pairs.select("a", "b").join(one, "a").join(other, "b").select("a", "b", "value_a", "value_b")
-    return map_batches(joined, make, "a bigint, b bigint")
+    joined = pairs.select("a", "b").join(one, F.col("a") == F.col("id_a")).join(other, F.col("b") == F.col("id_b"))
+    return map_batches(joined.drop("id_a", "id_b"), make, "a bigint, b bigint")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -232,36 +247,42 @@ def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
     return pairs.where("ca != cb")
 
 
-def against_members(outside: DataFrame, groups: DataFrame, values: DataFrame, least: float) -> DataFrame:
-    """Pairs of a document and any member of a component it isn't in, by estimated similarity.
+def in_blocks(rows: DataFrame, members: DataFrame, name: str) -> DataFrame:
+    """Documents of each component with their sketches and sets, about ``BLOCK`` to a row."""
+    sized = with_group_facts(rows, ["component"], F.col("id"), {})
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).cast("int").alias("block")
+    return (
+        sized.select("component", "id", block).join(members, "id").groupBy("component", "block")
+        .agg(F.collect_list(F.struct("id", "sketch", "set")).alias(name)).drop("block")
+    )
+
+
+def against_members(outside: DataFrame, groups: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between documents and components they aren't in (``id``, ``component``).
 
-    ``outside`` has ``id`` and ``component``.  Members are compared in blocks
-    of about ``BLOCK`` sketches.
+    Blocks of such documents meet blocks of members.  One link of a document
+    to a block is enough to join it to the component.
     """
     wanted = groups.join(outside.select("component").distinct(), "component", "left_semi")
-    sized = with_group_facts(wanted, ["component"], F.col("id"), {})
-    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).cast("int")
-    blocks = (
-        sized.withColumn("block", block).join(values, "id").groupBy("component", "block")
-        .agg(F.sort_array(F.collect_list(F.struct("id", "value"))).alias("members"))
-        .select("component", "members.id", F.array_join(F.transform("members.value", F.hex), "").alias("hexed"))
-        .select("component", F.col("id").alias("ids"), F.unhex("hexed").alias("sketches"))
-    )
+    blocks = in_blocks(outside.distinct(), members, "outside").join(in_blocks(wanted, members, "inside"), "component")
 
     def make():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             a, b = [], []
-            for one, own, ids, many in zip(*(batch.column(c).to_pylist() for c in ("id", "value", "ids", "sketches"))):
-                equal = np.frombuffer(many, "<u2").reshape(-1, REGISTERS) == np.frombuffer(own, "<u2")
-                near = np.array(ids)[similarity(equal.mean(axis=1)) >= least]
-                a += np.minimum(near, one).tolist()
-                b += np.maximum(near, one).tolist()
+            for outer, inner in zip(batch.column("outside"), batch.column("inside")):
+                inner = inner.as_py()
+                table = b"".join(x["sketch"] for x in inner)
+                for one in outer.as_py():
+                    near = np.flatnonzero(likeness.promising(one["sketch"], table))
+                    found = next((inner[i]["id"] for i in near if likeness.linked(one["set"], inner[i]["set"])), None)
+                    if found is not None:
+                        a.append(min(one["id"], found))
+                        b.append(max(one["id"], found))
             return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         return work
 
-    joined = outside.distinct().join(values, "id").join(blocks, "component").select("id", "value", "ids", "sketches")
-    return map_batches(joined, make, "a bigint, b bigint")
+    return map_batches(blocks.select("outside", "inside"), make, "a bigint, b bigint", batch_rows=8)
 
 
 def near_duplicates(
@@ -284,46 +305,36 @@ def near_duplicates(
         filled.groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("m")).select(*same, F.col("m.doc_id").alias("id"), "m.sketch"),
         "classes",
     )
-    registers = classes.select("id", F.col("sketch").alias("value"))
     pairs = stored(proposals(band_keys(classes)), "proposals")
-    ends = pairs.select(F.col("a").alias("doc_id")).unionByName(pairs.select(F.col("b").alias("doc_id"))).distinct()
+    ends = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
 
     def sets():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            found = [x.tobytes() for x in shingle_sets(batch.column("text").to_pylist(), words)]
-            return pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found, pa.binary())], ["id", "value"])
+            found = shingle_sets(batch.column("text").to_pylist(), words)
+            some = pa.array([len(x) > 0 for x in found])
+            columns = [pa.array([f(x) if len(x) else None for x in found], pa.binary()) for f in (lambda x: sketch(x).tobytes(), np.ndarray.tobytes)]
+            return pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns], ["id", "sketch", "set"]).filter(some)
 
         return work
 
-    members = stored(map_batches(texts.join(ends, "doc_id", "left_semi"), sets, "id bigint, value binary").dropDuplicates(["id"]), "sets")
-
-    def linked(x: bytes, y: bytes) -> bool:
-        one, other = np.frombuffer(x, np.uint64), np.frombuffer(y, np.uint64)
-        both = len(np.intersect1d(one, other, assume_unique=True))
-        return 100 * both >= percent * (len(one) + len(other) - both)
-
-    least = percent / 100 - SLACK
-
-    def promising(x: bytes, y: bytes) -> bool:
-        return similarity(np.mean(np.frombuffer(x, "<u2") == np.frombuffer(y, "<u2"))) >= least
+    # Only documents with a proposal need their sets, so only these are moved.
+    needed = flag_possible(texts, F.col("doc_id"), ends, "_needed").where("_needed").select("doc_id", "text")
+    members = stored(map_batches(needed, sets, "id bigint, sketch binary, set binary").join(ends, F.col("id") == F.col("a"), "left_semi").dropDuplicates(["id"]), "sets")
+    likeness = Likeness(percent)
 
     best = F.max(F.struct("shared", F.col("a").alias("a"), F.col("b").alias("b")))
     strongest = pairs.groupBy("b").agg(best.alias("p")).select("p.a", "p.b")
-    links = stored(compare(strongest, members, linked), "links-1")
-    groups = stored(components(links), "components-1")
-
-    rest = across(pairs.join(strongest, ["a", "b"], "left_anti"), groups)
-    more = stored(compare(compare(rest, registers, promising), members, linked), "links-2")
-    links = links.unionByName(more)
-    groups = stored(components(links), "components-2")
+    links = stored(confirm(strongest, members, likeness), "links-1")
+    groups = components(links)
 
-    apart = across(pairs.where("large"), groups)
-    outside = apart.select(F.col("b").alias("id"), F.col("ca").alias("component")).unionByName(
-        apart.select(F.col("a").alias("id"), F.col("cb").alias("component"))
+    apart = stored(across(pairs.join(strongest, ["a", "b"], "left_anti"), groups), "apart")
+    tried = stored(across(strongest.join(pairs, ["a", "b"]), groups), "tried")
+    large = apart.unionByName(tried).where("large")
+    outside = large.select(F.col("b").alias("id"), F.col("ca").alias("component")).unionByName(
+        large.select(F.col("a").alias("id"), F.col("cb").alias("component"))
     )
-    last = against_members(outside, groups, registers, least)
-    links = links.unionByName(stored(compare(last.distinct(), members, linked), "links-3"))
-    groups = components(links)
+    more = confirm(apart, members, likeness).unionByName(against_members(outside, groups, members, likeness))
+    groups = components(links.unionByName(stored(more, "links-2")))
 
     named = classes.drop("sketch").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("class_component"))
     ids = with_group_parts(all_rows.drop("sketch"), named, same)

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotline.llm import exactdup, neardup, packing, pii, quality
-from ballotline.llm.common import read_documents, read_text, stored, tokenizer_path
+from ballotline.llm.common import flag_possible, read_documents, read_text, stored, tokenizer_path
 from ballotline.session import fresh_dir
 
 LEAST_QUALITY = 0.5
@@ -22,9 +22,14 @@ END_ID = 2
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Documents whose id is not among the rejected; rows without an id stay."""
-    ids = rejected.select(F.col("doc_id").alias("_rejected"))
-    return docs.join(ids, docs["doc_id"] == ids["_rejected"], "left_anti")
+    """Documents whose id is not among the rejected; rows without an id stay.
+
+    Only the few texts that may be rejected are moved to find out.
+    """
+    ids = stored(rejected.select(F.col("doc_id").alias("_rejected")), "rejected")
+    flagged = flag_possible(docs, docs["doc_id"], ids, "_doubtful")
+    checked = flagged.where("_doubtful").join(ids, F.col("doc_id") == F.col("_rejected"), "left_anti")
+    return flagged.where("not _doubtful").unionByName(checked).drop("_doubtful")
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
