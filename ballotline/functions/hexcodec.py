@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 BAD_HEX = "bad_hex"
 BAD_UTF8 = "bad_utf8"
 
-_HEX_BODY = r"^([0-9a-fA-F]{2})*$"
+_HEX_BODY = r"\A(?:[0-9a-fA-F]{2})*+\z"
 
 
 def hex_body_ok(hex_text: Column) -> Column:

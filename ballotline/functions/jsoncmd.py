@@ -86,7 +86,7 @@ def integral_quantity(value: Column, jtype: Column) -> Column:
         )
     )
     text = F.try_variant_get(value, "$", "string")
-    digits = text.rlike(rf"^{_ASCII_SPACE}*[+-]?[0-9]+{_ASCII_SPACE}*$")
-    stripped = F.regexp_replace(text, rf"^{_ASCII_SPACE}+|{_ASCII_SPACE}+$", "")
+    digits = text.rlike(rf"\A{_ASCII_SPACE}*[+-]?[0-9]+{_ASCII_SPACE}*\z")
+    stripped = F.regexp_replace(text, rf"\A{_ASCII_SPACE}+|{_ASCII_SPACE}+\z", "")
     from_string = F.when(digits, stripped.try_cast("bigint"))
     return F.when(jtype == "number", number).when(jtype == "string", from_string)

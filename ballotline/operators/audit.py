@@ -16,7 +16,7 @@ from ballotline.sources.inputs import ADVANCE, FIRST_COPIES_SQL, INSPECT
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _LOWER = "abcdefghijklmnopqrstuvwxyz"
-_SENDER = r"^0x[0-9a-f]{40}$"
+_SENDER = r"\A0x[0-9a-f]{40}\z"
 
 
 def dedupe_redeliveries(raw: DataFrame) -> DataFrame:

@@ -41,9 +41,9 @@ DEFAULT_SKEW = SkewSettings()
 def roster_keys(roster: DataFrame) -> DataFrame:
     """Roster ids marked valid, for an exact, case-sensitive lookup.
 
-    The roster is checked and bounded when loaded, so it is broadcast.
+    Spark broadcasts the roster if it is small enough.
     """
-    return F.broadcast(roster.select(F.col("id").alias("candidate_id"), F.lit(True).alias("valid")))
+    return roster.select(F.col("id").alias("candidate_id"), F.lit(True).alias("valid"))
 
 
 def validate_candidates(cmds: DataFrame, roster: DataFrame) -> DataFrame:
@@ -166,8 +166,8 @@ def append_ballots(stored: DataFrame, new_ballots: DataFrame) -> DataFrame:
 def candidate_by_id(cmds: DataFrame, roster: DataFrame) -> DataFrame:
     """Each distinct candidate id named in votes, with its roster row or nothing."""
     named = cmds.where(F.col("kind") == "vote").groupBy("candidate_id").agg(F.count(F.lit(1)).alias("attempts"))
-    rows = F.broadcast(
-        roster.select(F.col("id").alias("candidate_id"), "name", "image", "brief_introduction", F.lit(True).alias("found"))
+    rows = roster.select(
+        F.col("id").alias("candidate_id"), "name", "image", "brief_introduction", F.lit(True).alias("found")
     )
     return named.join(rows, "candidate_id", "left").select(
         "candidate_id",
@@ -181,7 +181,7 @@ def candidate_by_id(cmds: DataFrame, roster: DataFrame) -> DataFrame:
 
 def orphan_ballots(stored: DataFrame, roster: DataFrame) -> DataFrame:
     """Stored ballots naming no roster candidate (exact match)."""
-    ids = F.broadcast(roster.select(F.col("id").alias("candidate_id")))
+    ids = roster.select(F.col("id").alias("candidate_id"))
     return stored.join(ids, "candidate_id", "left_anti").select("user", "candidate_id", "seq")
 
 

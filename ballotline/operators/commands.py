@@ -71,7 +71,7 @@ def route_payloads(df: DataFrame, payload: str = "payload", user: str = "user")
         .when(jsoncmd.json_type(v) != "object", F.lit(jsoncmd.NOT_OBJECT))
         .when(jsoncmd.member(v, "action").isNull(), F.lit(jsoncmd.MISSING_ACTION))
     )
-    step3 = step2.withColumns({"empty": F.when(F.col("_decode_reason").isNull(), empty), "reason": parse_reason})
+    step3 = step2.withColumns({"empty": F.when(parse_reason.isNull(), empty), "reason": parse_reason})
     usable = F.col("reason").isNull() & ~F.col("empty")
     fields = {}
     for key in ("action", "candidate_id", "quantity", "user"):

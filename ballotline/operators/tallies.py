@@ -63,9 +63,9 @@ def top_candidates(tallies: DataFrame, k: int = 10) -> DataFrame:
 
 
 def list_candidates(tallies: DataFrame, roster: DataFrame) -> DataFrame:
-    """Every candidate with all roster columns and current votes."""
+    """Every candidate with all roster columns and current votes, in id order."""
     cols = roster.select("id", "image", "brief_introduction")
-    return tallies.join(cols, "id").select("id", "name", "votes", "image", "brief_introduction")
+    return tallies.join(cols, "id").select("id", "name", "votes", "image", "brief_introduction").orderBy("id")
 
 
 def vote_share(tallies: DataFrame) -> DataFrame:

@@ -1,9 +1,7 @@
 """The candidate roster: a small dimension table, loaded and checked once.
 
 No job adds or removes a candidate.  The roster is checked for null or
-repeated ids and null or negative counters before any operator uses it, and
-its size is bounded so that broadcasting it, and giving every request one
-row per candidate, stays cheap.
+repeated ids and null or negative counters before any operator uses it.
 """
 
 from __future__ import annotations
@@ -14,10 +12,6 @@ from pyspark.errors import AnalysisException
 
 from ballotline import schemas
 
-# Rosters above this size are outside the design: operators broadcast the
-# roster and list every candidate for every LIST_ALL request.
-MAX_ROSTER = 10_000
-
 # The default roster seeded when none exists: C01 to C20 with zero votes,
 # named "Name n", "Image n" and "Intro n".
 DEFAULT_SIZE = 20
@@ -58,8 +52,6 @@ def check_roster(roster: DataFrame) -> DataFrame:
         raise RosterError(f"roster has {stats['rows'] - stats['ids']} repeated ids")
     if stats["bad_votes"]:
         raise RosterError(f"roster has {stats['bad_votes']} null or negative vote counters")
-    if stats["rows"] > MAX_ROSTER:
-        raise RosterError(f"roster has {stats['rows']} rows, above the supported {MAX_ROSTER}")
     return roster
 
 
@@ -87,22 +79,12 @@ def roster_table(roster: DataFrame) -> DataFrame:
     return roster.select("id", "name", F.col("votes").alias("opening_votes"), "image", "brief_introduction")
 
 
-_ID_CACHE: dict[int, list[str]] = {}
-
-
 def roster_ids(roster: DataFrame) -> list[str]:
-    """Roster ids in code-point order, read once per roster plan.
+    """Roster ids in code-point order, as the table has them now.
 
-    The roster is a checked, bounded dimension table; its ids are used to give
-    each request or epoch one row per candidate.
+    They are used to give each request or epoch one row per candidate.
     """
-    key = roster.semanticHash()
-    if key not in _ID_CACHE:
-        ids = [r["id"] for r in roster.select("id").limit(MAX_ROSTER + 1).collect()]
-        if len(ids) > MAX_ROSTER:
-            raise RosterError(f"roster is above the supported {MAX_ROSTER} rows")
-        _ID_CACHE[key] = sorted(ids, key=lambda s: s.encode("utf-8"))
-    return _ID_CACHE[key]
+    return sorted((r["id"] for r in roster.select("id").collect()), key=lambda s: s.encode("utf-8"))
 
 
 def for_each_candidate(df: DataFrame, roster: DataFrame, name: str = "id") -> DataFrame:
