@@ -82,6 +82,19 @@ def flag_possible(df: DataFrame, column: Column, ids: DataFrame, flag: str) -> D
     return df.join(F.broadcast(words), word == F.col("_word"), "left").withColumn(flag, hit).drop("_word", "_bits")
 
 
+def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, most_docs: int) -> DataFrame:
+    """``doc_id``, ``text`` and a label of about ``most_docs`` labelled documents.
+
+    They are chosen by a hash of their id from the labels alone, so that only
+    their texts are moved.  Rows without a label are left out.
+    """
+    labels = labels.select("doc_id", label).dropna()
+    share = min(1.0, most_docs / max(1, labels.count()))
+    chosen = labels.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    texts = flag_possible(docs.select("doc_id", "text"), F.col("doc_id"), chosen.select("doc_id"), "_chosen")
+    return stored(texts.where("_chosen").drop("_chosen").join(chosen, "doc_id"), "labelled")
+
+
 def map_batches(
     df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]], schema: str | StructType,
     batch_rows: int | None = None,

@@ -89,19 +89,20 @@ def context_vectors(sample: DataFrame, vocabulary: list[str]) -> np.ndarray:
         index, rows = index_vectors(n), Rows(vocabulary)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
-            total = np.zeros((n, DIMENSIONS), np.float32)
-            for text in batch.column("text").to_pylist():
-                found = word_rows(text, rows)
-                for step in (1, 2):
-                    np.add.at(total, found[step:], index[found[:-step]])
-                    np.add.at(total, found[:-step], index[found[step:]])
+            found = [word_rows(text, rows) for text in batch.column("text").to_pylist()]
+            words, beside = [], []
+            for step in (1, 2):
+                words += [x for f in found for x in (f[step:], f[:-step])]
+                beside += [x for f in found for x in (f[:-step], f[step:])]
+            words, beside = np.concatenate(words), index[np.concatenate(beside)]
+            total = np.stack([np.bincount(words, column, n) for column in beside.T], axis=1).astype(np.float32)
             return pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
 
         return work
 
     total = np.zeros((n, DIMENSIONS), np.float32)
     # One table per batch of a bounded sample, in a few partitions.
-    for row in map_batches(sample.select("text").coalesce(8), make, "total binary").toLocalIterator():
+    for row in map_batches(sample.select("text").coalesce(8), make, "total binary", batch_rows=200).toLocalIterator():
         total += np.frombuffer(row["total"], np.float32).reshape(n, DIMENSIONS)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6)
     return unit(total) + unit(index_vectors(n))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotline.llm import bpe, exactdup, fuzzyhash, langid, neardup, packing, pii, quality, tokenstore, toxicity
-from ballotline.llm.common import crc_mod, read_documents, read_text, tokenizer_path
+from ballotline.llm.common import crc_mod, labelled_texts, read_documents, read_text, tokenizer_path
 from ballotline.llm.successors import map_with_next
 from ballotline.session import fresh_dir
 
@@ -76,16 +76,19 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def labelled_documents(spark: SparkSession, folder: str, label: str) -> DataFrame:
-    """Documents that have the given label, with it."""
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", label).dropna()
-    return read_documents(spark, folder).select("doc_id", "text").join(labels, "doc_id")
+LABELLED_DOCS = 12_000
+
+
+def labelled_documents(spark: SparkSession, folder: str, label: str, usable: Column) -> DataFrame:
+    """A bounded sample of documents that have the given label, for learning."""
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").where(usable)
+    return labelled_texts(read_documents(spark, folder), labels, label, LABELLED_DOCS)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is toxic; a fifth of them are held out from learning."""
     held_out = crc_mod(F.col("doc_id"), 5) == 0
-    lexicon = toxicity.learn(labelled_documents(spark, folder, "toxic").where(~held_out))
+    lexicon = toxicity.learn(labelled_documents(spark, folder, "toxic", ~held_out))
     return toxicity.score(read_documents(spark, folder), lexicon).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted")
     )
@@ -94,7 +97,7 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Probability that each document is good text; a quarter of them are held out from learning."""
     held_out = crc_mod(F.col("doc_id"), 4) == 2
-    model = quality.learn(labelled_documents(spark, folder, "quality").where(~held_out))
+    model = quality.learn(labelled_documents(spark, folder, "quality", ~held_out))
     return quality.score(read_documents(spark, folder), model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted")
     )

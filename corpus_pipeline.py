@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ballotline.llm import exactdup, neardup, packing, pii, quality
-from ballotline.llm.common import flag_possible, read_documents, read_text, stored, tokenizer_path
+from ballotline.llm.common import flag_possible, labelled_texts, read_documents, read_text, stored, tokenizer_path
 from ballotline.session import fresh_dir
 
 LEAST_QUALITY = 0.5
+LABELLED_DOCS = 12_000
 END_ID = 2
 
 
@@ -34,8 +35,8 @@ def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that are more likely bad text than good, by a model of the folder's labels."""
-    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet").select("doc_id", "quality")
-    model = quality.learn(docs.select("doc_id", "text").join(labels, "doc_id"))
+    labels = spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet")
+    model = quality.learn(labelled_texts(docs, labels, "quality", LABELLED_DOCS))
     return quality.keep(docs, model, LEAST_QUALITY)
 
 
