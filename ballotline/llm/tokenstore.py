@@ -27,6 +27,7 @@ from ballotline.llm.subwords import subword_encoder
 
 BLOCK_IDS = 1 << 16
 ID_BYTES = 4
+BATCH_BLOCKS = 16
 
 
 def to_planes(ids: bytes, level: int = 3) -> list[bytes]:
@@ -123,8 +124,9 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_doc, parts, missing = None, [], 0
         for batch in batches:
-            out = []
-            for row in batch.to_pylist():
+            doc_type = batch.schema.field("docs").type.value_type.field("doc_id").type
+            for k in range(batch.num_rows):
+                row, out = batch.slice(k, 1).to_pylist()[0], []
                 ids = from_planes(row["planes"])
                 if missing:
                     parts.append(ids[: missing * ID_BYTES])
@@ -137,11 +139,10 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
                     missing = doc["n_tokens"] - len(parts[0]) // ID_BYTES
                     if not missing:
                         out.append((*open_doc, parts[0]))
-            if out:
-                doc_type = batch.schema.field("docs").type.value_type.field("doc_id").type
-                columns = [pa.array(x, t) for x, t in zip(zip(*out), (doc_type, pa.int64(), pa.binary()))]
-                yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
+                if out:
+                    columns = [pa.array(x, t) for x, t in zip(zip(*out), (doc_type, pa.int64(), pa.binary()))]
+                    yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "ids"])
 
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_BLOCKS)
     ordered = blocks.join(index, ["shard", "block"]).repartition("shard").sortWithinPartitions("shard", "block")
     return ordered.mapInArrow(decode, f"doc_id {kind}, start bigint, ids binary")
