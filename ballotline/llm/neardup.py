@@ -214,29 +214,44 @@ def confirm(pairs: DataFrame, members: DataFrame, likeness: Likeness) -> DataFra
     return map_batches(joined.drop("id_a", "id_b"), make, "a bigint, b bigint")
 
 
-def components(links: DataFrame) -> DataFrame:
+def roots(parents: DataFrame) -> DataFrame:
+    """The tree of every document: ``id`` and ``component``, the id of the tree's root.
+
+    ``parents`` names one smaller id ``a`` for each ``b``.  Every round doubles
+    the steps that all documents have climbed.
+    """
+    trees = stored(parents.select(F.col("b").alias("id"), F.col("a").alias("component")), "trees")
+    while True:
+        above = trees.select(F.col("id").alias("component"), F.col("component").alias("higher"))
+        climbed = stored(trees.join(above, "component", "left").select("id", "component", "higher"), "trees")
+        if climbed.where("higher is not null").isEmpty():
+            tops = trees.select("component").distinct()
+            return trees.unionByName(tops.select(F.col("component").alias("id"), "component"))
+        trees = climbed.select("id", F.coalesce("higher", "component").alias("component"))
+
+
+def components(links: DataFrame, groups: DataFrame | None = None) -> DataFrame:
     """Connected components: ``id`` and ``component``, the smallest id reachable.
 
-    Every round links each node's larger neighbours to its smallest one, then
-    the node itself, until all components are stars.  Documents without links
-    have no row.
+    ``groups`` are components found before, which the links add to.  Every
+    round hangs each component below its smallest neighbour, if that is
+    smaller, and keeps the links between the trees that arise.  Documents
+    without links have no row.
     """
-    stars, before = stored(links.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v")).distinct(), "links"), None
+    links = links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     while True:
-        both = stars.unionByName(stars.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        least = with_group_facts(both, ["u"], F.col("v"), {"low": (F.min, F.col("v"))})
-        large = least.where("v > u").select(F.col("v").alias("u"), F.least("u", "low").alias("v"))
-        down = with_group_facts(large.distinct(), ["u"], F.col("v"), {"low": (F.min, F.col("v"))})
-        small = down.select("u", F.col("low").alias("v")).unionByName(
-            down.where("v != low").select(F.col("v").alias("u"), F.col("low").alias("v"))
-        )
-        stars = stored(small.distinct(), "links")
-        state = stars.agg(F.count("*"), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first()
-        if state == before:
-            return stars.select(F.col("u").alias("id"), F.col("v").alias("component")).unionByName(
-                stars.select(F.col("v").alias("id"), F.col("v").alias("component")).distinct()
+        if groups is not None:
+            between = across(links, groups).select(F.least("ca", "cb").alias("a"), F.greatest("ca", "cb").alias("b"))
+            links = stored(between.distinct(), "links")
+            if links.isEmpty():
+                return groups
+        found = roots(links.groupBy("b").agg(F.min("a").alias("a")))
+        if groups is not None:
+            moved = found.select(F.col("id").alias("component"), F.col("component").alias("lower"))
+            found = groups.join(moved, "component", "left").select("id", F.coalesce("lower", "component").alias("component")).unionByName(
+                found.join(groups, "id", "left_anti")
             )
-        before = state
+        groups = stored(found, "components")
 
 
 def across(pairs: DataFrame, groups: DataFrame) -> DataFrame:
@@ -334,7 +349,7 @@ def near_duplicates(
         large.select(F.col("a").alias("id"), F.col("cb").alias("component"))
     )
     more = confirm(apart, members, likeness).unionByName(against_members(outside, groups, members, likeness))
-    groups = components(links.unionByName(stored(more, "links-2")))
+    groups = components(stored(more, "links-2"), groups)
 
     named = classes.drop("sketch").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("class_component"))
     ids = with_group_parts(all_rows.drop("sketch"), named, same)
