@@ -54,8 +54,20 @@ def validate_candidates(cmds: DataFrame, roster: DataFrame) -> DataFrame:
     )
 
 
+def hot_senders(cmds: DataFrame, skew_settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+    """Senders of very many commands, as a small constant table.
+
+    For jobs that decide one log part by part, so that they look only once.
+    """
+    per_user = cmds.where(F.col("kind").isin("vote", "voted_candidate")).groupBy("user").agg(
+        F.count(F.lit(1)).alias("_rows")
+    )
+    hot = skew.hot_keys(per_user, ["user"], "_rows", skew_settings.hot_key_rows, skew_settings.max_hot_keys)
+    return cmds.sparkSession.createDataFrame(hot.toArrow())
+
+
 def decide(cmds: DataFrame, roster: DataFrame, stored: DataFrame | None = None,
-           skew_settings: SkewSettings = DEFAULT_SKEW) -> DataFrame:
+           skew_settings: SkewSettings = DEFAULT_SKEW, hot: DataFrame | None = None) -> DataFrame:
     """Outcomes of votes and answers of ballot lookups, for the whole log.
 
     Returns one row per command of kind ``vote`` or ``voted_candidate`` with
@@ -63,6 +75,7 @@ def decide(cmds: DataFrame, roster: DataFrame, stored: DataFrame | None = None,
     ``ballot_candidate_id`` and ``found`` (lookup rows: the ballot seen by a
     request, from a stored ballot or a new one with a lower seq).
     ``stored`` holds ballots placed before the log (``user``, ``candidate_id``).
+    ``hot`` names the senders to spread, if these are known (``hot_senders``).
     """
     user_cmds = cmds.where(F.col("kind").isin("vote", "voted_candidate"))
     user_cmds = user_cmds.join(roster_keys(roster), "candidate_id", "left").withColumn(
@@ -85,8 +98,9 @@ def decide(cmds: DataFrame, roster: DataFrame, stored: DataFrame | None = None,
         "_stored_cid",
         F.coalesce(F.col("_has_stored"), F.lit(False)).alias("_has_stored"),
     )
-    hot = skew.hot_keys(per_user, ["user"], "_rows", skew_settings.hot_key_rows, skew_settings.max_hot_keys)
-    joined = skew.salted_join(user_cmds, per_user.drop("_rows"), ["user"], hot, "seq", skew_settings.salts)
+    if hot is None:
+        hot = skew.hot_keys(per_user, ["user"], "_rows", skew_settings.hot_key_rows, skew_settings.max_hot_keys)
+    joined =skew.salted_join(user_cmds, per_user.drop("_rows"), ["user"], hot, "seq", skew_settings.salts)
     is_vote = F.col("kind") == "vote"
     outcome = F.when(
         is_vote,
