@@ -70,13 +70,14 @@ def integral_quantity(value: Column, jtype: Column) -> Column:
     white space.  Booleans, nulls, arrays and objects give null.
     """
     schema = F.schema_of_variant(value)
-    as_decimal = F.try_variant_get(value, "$", "decimal(38,18)")
+    text = F.try_variant_get(value, "$", "string")
     as_double = F.try_variant_get(value, "$", "double")
     number = (
         F.when(schema.isin(*_INTEGER_TYPES), F.try_variant_get(value, "$", "bigint"))
         .when(
-            schema.startswith("DECIMAL") & (as_decimal == F.floor(as_decimal)),
-            as_decimal.try_cast("bigint"),
+            # by its digits: a cast would round a very small fraction away
+            schema.startswith("DECIMAL") & text.rlike(r"\A-?[0-9]+(\.0*)?\z"),
+            F.substring_index(text, ".", 1).try_cast("bigint"),
         )
         .when(
             schema.isin(*_FLOAT_TYPES)
@@ -85,7 +86,6 @@ def integral_quantity(value: Column, jtype: Column) -> Column:
             as_double.try_cast("bigint"),
         )
     )
-    text = F.try_variant_get(value, "$", "string")
     digits = text.rlike(rf"\A{_ASCII_SPACE}*[+-]?[0-9]+{_ASCII_SPACE}*\z")
     stripped = F.regexp_replace(text, rf"\A{_ASCII_SPACE}+|{_ASCII_SPACE}+\z", "")
     from_string = F.when(digits, stripped.try_cast("bigint"))

@@ -155,7 +155,7 @@ def input_log(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def split_requests(spark: SparkSession, base_dir: str) -> DataFrame:
     """Class of every input: advance, inspect or bad_request_type."""
-    return I.split_requests(Tables(spark, base_dir).log)
+    return I.split_requests(Tables(spark, base_dir).raw)
 
 
 def decode_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -331,15 +331,20 @@ def standings_by_epoch(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.standings_by_epoch(t.ballots, epochs, t.roster)
 
 
+def standings_without_candidate(spark: SparkSession, base_dir: str) -> DataFrame:
+    """For each candidate, how the others would stand had they never run."""
+    t = Tables(spark, base_dir)
+    return T.standings_without_candidate(B.validate_candidates(t.cmds, t.roster), t.roster)
+
+
 def lead_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return L.lead_changes(t.ballots, t.roster, t.span)
 
 
 def daily_votes(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = Tables(spark, base_dir)
-    timed = t.ballots.join(t.log.select("seq", "timestamp"), "seq")
-    return T.daily_votes(timed)
+    accepted = Tables(spark, base_dir).decided.where(F.col("outcome") == B.ACCEPTED)
+    return T.daily_votes(accepted)
 
 
 # Replies and replays

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotline.functions.hexcodec import decode_prefixed_hex
+from ballotline.functions.jsoncmd import strict_json
 from ballotline.operators.buckets import key_span, strict_prefix
+from ballotline.session import configure
 from ballotline.sources.inputs import ADVANCE, FIRST_COPIES_SQL, INSPECT
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -162,8 +164,12 @@ def duplicate_submissions(subs: DataFrame) -> DataFrame:
 
 
 def notice_reply_summary(decoded: DataFrame) -> DataFrame:
-    """Stored replies per session, epoch and reply kind."""
-    v = F.try_parse_json(F.col("text"))
+    """Stored replies per session, epoch and reply kind.
+
+    Text that isn't exactly one JSON value counts as ``other``.
+    """
+    configure(decoded.sparkSession)
+    v = strict_json(F.col("text"))
     schema = F.schema_of_variant(v)
     message = F.try_variant_get(v, "$.message", "string")
     error = F.try_variant_get(v, "$.error", "string")

@@ -126,6 +126,33 @@ def standings_by_epoch(ballots: DataFrame, epochs: DataFrame, roster: DataFrame)
     return ranked(summed.select("epoch_index", "id", "votes"), "epoch_index").select("epoch_index", "id", "votes", "rank")
 
 
+def standings_without_candidate(votes: DataFrame, roster: DataFrame) -> DataFrame:
+    """How the others would stand had each candidate never been on the roster.
+
+    ``votes`` are vote commands with ``valid``.  Without a candidate, a voter's
+    ballot goes to the next other roster candidate they named, if any; so each
+    voter's first two choices decide every case at once.  Votes are first
+    reduced to one per voter and candidate, combined map-side, so a sender of
+    very many votes stays small.
+    """
+    first = votes.where(F.col("valid")).groupBy("user", "candidate_id").agg(F.min("seq").alias("seq"))
+    choice = F.row_number().over(Window.partitionBy("user").orderBy("seq"))
+    choices = first.withColumn("_choice", choice).where(F.col("_choice") <= 2)
+    voters = choices.groupBy("user").agg(
+        F.max(F.when(F.col("_choice") == 1, F.col("candidate_id"))).alias("withdrawn"),
+        F.max(F.when(F.col("_choice") == 2, F.col("candidate_id"))).alias("id"),
+    )
+    passed = voters.groupBy("withdrawn", "id").agg(F.count(F.lit(1)).alias("n"))
+    held = passed.groupBy(F.col("withdrawn").alias("id")).agg(F.sum("n").alias("held"))
+    others = for_each_candidate(roster.select(F.col("id").alias("withdrawn")), roster).where("id != withdrawn")
+    gained = F.coalesce(F.col("n"), F.lit(0)).cast("bigint")
+    standings = others.join(held, "id", "left").join(passed, ["withdrawn", "id"], "left").select(
+        "withdrawn", "id", (F.coalesce(F.col("held"), F.lit(0)) + gained).cast("bigint").alias("votes"),
+        gained.alias("gained"),
+    )
+    return ranked(standings, "withdrawn")
+
+
 def _carry_rows(ballots_b: DataFrame, read_buckets: DataFrame, roster: DataFrame,
                 opening: DataFrame | None) -> DataFrame:
     """Per (bucket with reads, candidate): ballots in earlier buckets (+ opening)."""

@@ -82,9 +82,15 @@ def request_class(request_type):
     )
 
 
-def split_requests(log: DataFrame) -> DataFrame:
-    """Class of every input: case and spacing of the request type are never forgiven."""
-    return log.select("seq", "request_type", request_class(F.col("request_type")).alias("class"))
+def split_requests(raw: DataFrame) -> DataFrame:
+    """Class of every input: case and spacing of the request type are never forgiven.
+
+    Takes the raw log and collapses its copies as ``collapse_copies`` does, but
+    reads only the columns that decide the request type.
+    """
+    first = raw.groupBy("seq").agg(F.min(F.struct("received_at", "request_type")).alias("c"))
+    request_type = F.col("c.request_type")
+    return first.select("seq", request_type.alias("request_type"), request_class(request_type).alias("class"))
 
 
 def inspect_reports(log: DataFrame) -> DataFrame:

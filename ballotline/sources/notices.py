@@ -44,8 +44,8 @@ def notices_by_epoch(indexed: DataFrame, session_id: str | None = None, epoch_in
     """Stored notices of one session and epoch, or all when none is given.
 
     Re-indexed copies count once.  Positions become BIGINT; ``text`` is the
-    hex payload decoded as UTF-8, null when that fails.  The filters are on
-    stored columns, so they reach the Parquet scan.
+    hex payload decoded as UTF-8, null when that fails.  The session filter
+    reaches the Parquet scan; epochs are stored as text and compared as numbers.
     """
     df = indexed
     if session_id is not None:
