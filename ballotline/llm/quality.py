@@ -101,8 +101,8 @@ def context_vectors(sample: DataFrame, vocabulary: list[str]) -> np.ndarray:
         return work
 
     total = np.zeros((n, DIMENSIONS), np.float32)
-    # One table per batch of a bounded sample, in a few partitions.
-    for row in map_batches(sample.select("text").coalesce(8), make, "total binary", batch_rows=200).toLocalIterator():
+    # One small table per 200 texts of a bounded sample.
+    for row in map_batches(sample.select("text").coalesce(8), make, "total binary", batch_rows=200).collect():
         total += np.frombuffer(row["total"], np.float32).reshape(n, DIMENSIONS)
     unit = lambda x: x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-6)
     return unit(total) + unit(index_vectors(n))
