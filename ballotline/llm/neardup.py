@@ -13,8 +13,11 @@ any share of the documents, so pairs are never listed within one:
 1. in small bands all pairs are proposed, in large ones each document with the
    band's smallest id; the strongest proposal of each document is checked first,
 2. then the other proposals, if they would still join two components,
-3. and a document that shares a large band with a component but isn't linked
-   to it is compared with all its members, block by block.
+3. and in large bands all documents that are in different components by then
+   are compared block by block: with the members of the component that holds
+   most of the band, and with one another.
+
+So every pair that shares a band is either compared or in one component already.
 """
 
 from __future__ import annotations
@@ -34,6 +37,7 @@ MANTISSA_BITS = 10
 CHANCE_EQUAL = 2.0**-MANTISSA_BITS / 3
 SMALL_BAND = 24
 BLOCK = 64
+COLUMNS_AT_ONCE = 1 << 16
 # Sketches may miss the true similarity by 3.5 standard deviations.
 SLACK = 3.5 * (0.8 * 0.2 / REGISTERS) ** 0.5
 BYTES_AT_ONCE = 1 << 20
@@ -150,35 +154,39 @@ def sketches(docs: DataFrame, words: int) -> DataFrame:
     return map_batches(docs, make, "doc_id bigint, n_shingles bigint, digest bigint, digest2 bigint, sketch binary")
 
 
+def keys_of(sketches: list[bytes]) -> np.ndarray:
+    """The key of every band of each sketch, one row per sketch."""
+    codes = np.frombuffer(b"".join(sketches), "<u2").reshape(-1, BANDS, BAND).astype(np.uint64)
+    keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), codes.shape[:2]).copy()
+    for k in range(BAND):
+        keys = mix(keys * np.uint64(BASE) + codes[:, :, k])
+    return keys.view(np.int64)
+
+
 def band_keys(classes: DataFrame) -> DataFrame:
-    """A row for every band of every document: ``key`` and ``id``."""
+    """A row for every band that documents share: ``key``, ``id`` and the band's size ``n`` and smallest id ``first``."""
 
     def make():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             ids = batch.column("id").to_numpy(zero_copy_only=False)
-            codes = np.frombuffer(b"".join(batch.column("sketch").to_pylist()), "<u2").reshape(-1, BANDS, BAND).astype(np.uint64)
-            keys = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), codes.shape[:2]).copy()
-            for k in range(BAND):
-                keys = mix(keys * np.uint64(BASE) + codes[:, :, k])
-            return pa.RecordBatch.from_arrays([pa.array(keys.ravel().view(np.int64)), pa.array(np.repeat(ids, BANDS))], ["key", "id"])
+            keys = keys_of(batch.column("sketch").to_pylist())
+            return pa.RecordBatch.from_arrays([pa.array(keys.ravel()), pa.array(np.repeat(ids, BANDS))], ["key", "id"])
 
         return work
 
-    return map_batches(classes.select("id", "sketch"), make, "key bigint, id bigint")
+    bands = map_batches(classes.select("id", "sketch"), make, "key bigint, id bigint")
+    return with_group_facts(bands, ["key"], F.col("id"), {"first": (F.min, F.col("id"))}, "n > 1")
 
 
-def proposals(bands: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` that share bands: how many, and whether one was ``large``."""
-    shared = stored(
-        with_group_facts(bands, ["key"], F.col("id"), {"first": (F.min, F.col("id"))}, "n > 1"), "shared-bands"
-    )
+def proposals(shared: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` and how many bands propose them."""
     stars = shared.where((F.col("n") > SMALL_BAND) & (F.col("id") != F.col("first"))).select(
-        F.col("first").alias("a"), F.col("id").alias("b"), F.lit(True).alias("large")
+        F.col("first").alias("a"), F.col("id").alias("b")
     )
     members = shared.where(F.col("n") <= SMALL_BAND).groupBy("key").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     later = lambda x, i: F.transform(F.slice("ids", i + 2, SMALL_BAND), lambda y: F.struct(x.alias("a"), y.alias("b")))
-    pairs = members.select(F.explode(F.flatten(F.transform("ids", later))).alias("p")).select("p.a", "p.b", F.lit(False).alias("large"))
-    return stars.unionByName(pairs).groupBy("a", "b").agg(F.count("*").alias("shared"), F.max("large").alias("large"))
+    pairs = members.select(F.explode(F.flatten(F.transform("ids", later))).alias("p")).select("p.a", "p.b")
+    return stars.unionByName(pairs).groupBy("a", "b").agg(F.count("*").alias("shared"))
 
 
 class Likeness:
@@ -194,8 +202,11 @@ class Likeness:
 
     def linked(self, one: bytes, other: bytes) -> bool:
         x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
-        both = len(np.intersect1d(x, y, assume_unique=True))
-        return 100 * both >= self.percent * (len(x) + len(y) - both)
+        return self.enough(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y))
+
+    def enough(self, both, n, m):
+        """Whether sets of ``n`` and ``m`` shingles with ``both`` in common are linked."""
+        return 100 * both >= self.percent * (n + m - both)
 
 
 def confirm(pairs: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
@@ -300,6 +311,88 @@ def against_members(outside: DataFrame, groups: DataFrame, members: DataFrame, l
     return map_batches(blocks.select("outside", "inside"), make, "a bigint, b bigint", batch_rows=8)
 
 
+def in_common(some: list[np.ndarray], others: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each of some sets shares with each of others."""
+    (row, value), (other_row, other_value) = (
+        (np.repeat(np.arange(len(sets)), list(map(len, sets))), np.concatenate(sets)) for sets in (some, others)
+    )
+    shared = np.intersect1d(value, other_value)
+    counts = np.zeros((len(some), len(others)), np.int64)
+
+    def table(n: int, row: np.ndarray, value: np.ndarray, columns: np.ndarray) -> np.ndarray:
+        at = np.minimum(np.searchsorted(columns, value), len(columns) - 1)
+        held = columns[at] == value
+        found = np.zeros((n, len(columns)), np.float32)
+        found[row[held], at[held]] = 1
+        return found
+
+    for begin in range(0, len(shared), COLUMNS_AT_ONCE):
+        columns = shared[begin : begin + COLUMNS_AT_ONCE]
+        counts += (table(len(some), row, value, columns) @ table(len(others), other_row, other_value, columns).T).astype(np.int64)
+    return counts
+
+
+def within_bands(rows: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """Links between components whose documents share a band (``key``, ``id``, ``component``).
+
+    Blocks of a band's documents meet each other.  Two documents may share many
+    bands; they are compared in the first of them.
+    """
+    ends = {"low": (F.min, F.col("component")), "high": (F.max, F.col("component"))}
+    sized = with_group_facts(rows, ["key"], F.col("id"), ends, "low != high")
+    block = F.pmod(F.xxhash64("id"), F.ceil(F.col("n") / BLOCK)).cast("int").alias("block")
+    blocks = stored(
+        sized.select("key", "id", "component", block).join(members, "id").groupBy("key", "block")
+        .agg(F.collect_list(F.struct("id", "component", "sketch", "set")).alias("docs")),
+        "blocks",
+    )
+    others = blocks.select("key", F.col("block").alias("other_block"), F.col("docs").alias("others"))
+
+    def make():
+        def work(batch: pa.RecordBatch) -> pa.RecordBatch:
+            links = [np.zeros((0, 2), np.int64)]
+            for key, *sides in zip(*(batch.column(c) for c in ("key", "docs", "others"))):
+                docs, others = ({c: [x[c] for x in side.as_py()] for c in ("component", "sketch", "set")} for side in sides)
+                component, other = np.array(docs["component"]), np.array(others["component"])
+                keys, other_keys = keys_of(docs["sketch"]), keys_of(others["sketch"])
+                band = int(np.flatnonzero(keys[0] == key.as_py())[0])
+                earlier = (keys[:, None, :band] == other_keys[None, :, :band]).any(axis=2)
+                table = b"".join(others["sketch"])
+                open_pairs = (component[:, None] != other) & ~earlier
+                for i in np.flatnonzero(open_pairs.any(axis=1)):
+                    open_pairs[i] &= likeness.promising(docs["sketch"][i], table)
+                some, rest = np.flatnonzero(open_pairs.any(axis=1)), np.flatnonzero(open_pairs.any(axis=0))
+                if len(some):
+                    sets, other_sets = ([np.frombuffer(x["set"][i], np.uint64) for i in at] for x, at in ((docs, some), (others, rest)))
+                    sizes, other_sizes = (np.array(list(map(len, x))) for x in (sets, other_sets))
+                    linked = likeness.enough(in_common(sets, other_sets), sizes[:, None], other_sizes)
+                    i, j = np.nonzero(linked & open_pairs[np.ix_(some, rest)])
+                    links.append(np.sort(np.stack([component[some[i]], other[rest[j]]], axis=1), axis=1))
+            a, b = np.unique(np.concatenate(links), axis=0).T
+            return pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+        return work
+
+    met = blocks.join(others, "key").where("block <= other_block").select("key", "docs", "others")
+    return map_batches(met, make, "a bigint, b bigint", batch_rows=8)
+
+
+def within_large_bands(shared: DataFrame, groups: DataFrame, members: DataFrame, likeness: Likeness) -> DataFrame:
+    """All links that large bands still hold between different components."""
+    component = F.coalesce("component", "id").alias("component")
+    part = F.pmod(F.xxhash64("id"), F.lit(BLOCK)).cast("int").alias("_part")
+    large = shared.where(F.col("n") > SMALL_BAND).select("key", "id").join(groups, "id", "left").select("key", "id", component, part)
+    held = large.groupBy("key", "component").agg(F.count("*").alias("held"))
+    bands = held.groupBy("key").agg(F.max(F.struct("held", "component")).alias("most"), F.count("*").alias("components"))
+    by_part = large.select("key", "_part").distinct().join(bands.where("components > 1"), "key")
+    # A component with many documents of a band isn't compared with itself.
+    big, apart = F.col("most.held") > BLOCK, F.col("component") != F.col("most.component")
+    rows = stored(large.join(by_part, ["key", "_part"]).where(~big | apart).select("key", "id", "component", "most"), "mixed-bands")
+    outside = rows.where(big & apart).select("id", F.col("most.component").alias("component"))
+    among = rows.select("key", "id", "component")
+    return against_members(outside, groups, members, likeness).unionByName(within_bands(among, members, likeness))
+
+
 def near_duplicates(
     docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -320,7 +413,8 @@ def near_duplicates(
         filled.groupBy(*same).agg(F.min(F.struct("doc_id", "sketch")).alias("m")).select(*same, F.col("m.doc_id").alias("id"), "m.sketch"),
         "classes",
     )
-    pairs = stored(proposals(band_keys(classes)), "proposals")
+    shared = stored(band_keys(classes), "shared-bands")
+    pairs = stored(proposals(shared), "proposals")
     ends = pairs.select("a").unionByName(pairs.select(F.col("b").alias("a"))).distinct()
 
     def sets():
@@ -342,14 +436,9 @@ def near_duplicates(
     links = stored(confirm(strongest, members, likeness), "links-1")
     groups = components(links)
 
-    apart = stored(across(pairs.join(strongest, ["a", "b"], "left_anti"), groups), "apart")
-    tried = stored(across(strongest.join(pairs, ["a", "b"]), groups), "tried")
-    large = apart.unionByName(tried).where("large")
-    outside = large.select(F.col("b").alias("id"), F.col("ca").alias("component")).unionByName(
-        large.select(F.col("a").alias("id"), F.col("cb").alias("component"))
-    )
-    more = confirm(apart, members, likeness).unionByName(against_members(outside, groups, members, likeness))
-    groups = components(stored(more, "links-2"), groups)
+    apart = across(pairs.join(strongest, ["a", "b"], "left_anti"), groups)
+    groups = components(stored(confirm(apart, members, likeness), "links-2"), groups)
+    groups = components(stored(within_large_bands(shared, groups, members, likeness), "links-3"), groups)
 
     named = classes.drop("sketch").join(groups, "id", "left").select(*same, F.coalesce("component", "id").alias("class_component"))
     ids = with_group_parts(all_rows.drop("sketch"), named, same)

@@ -99,6 +99,17 @@ def test_near_duplicates_equal_brute_force(spark):
     assert neardup.near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_within_a_template(spark):
+    """Made-up texts share a template and are 0.78 alike; each is linked to one other only."""
+    template, texts = [f"t{k}" for k in range(876)], []
+    for i in range(100):
+        pair = [f"p{i % 50}x{k}" for k in range(13)]
+        texts.append(" ".join(template + pair + [f"u{i}x{k}" for k in range(111)]))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    rows = neardup.near_duplicates(docs, words=1).collect()
+    assert {r["doc_id"]: r["component_id"] for r in rows} == {i: i % 50 for i in range(100)}
+
+
 def test_fingerprints():
     random = np.random.default_rng(1)
     words = [f"w{x}" for x in random.integers(0, 10**6, 900)]
