@@ -1,8 +1,9 @@
 """Language identification with bit-sliced Bloom filters of n-grams.
 
 One Bloom filter per language would need a look-up in each.  Here the filters
-lie side by side: a slot holds one bit for every language, so the bitwise AND
-of an n-gram's slots gives all languages that contain it at once.  For every
+lie side by side: a slot holds one bit for every language, in as many words of
+64 bits as that takes, so the bitwise AND of an n-gram's slots gives all
+languages that contain it at once.  For every
 language the n-grams of a text that it contains are counted, the hits to be
 expected by chance are taken off, and the best language wins.
 """
@@ -18,6 +19,7 @@ from ballotline.llm.common import id_and_text, map_batches
 
 SIZES = (3, 4)
 SLOT_BITS = 20
+WORD_BITS = 64
 PROBES = 2
 SEEDS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], dtype=np.uint64)
 UNKNOWN = "und"
@@ -45,6 +47,11 @@ def slots(values: np.ndarray) -> np.ndarray:
     return (values[None, :] * SEEDS[:PROBES, None]) >> np.uint64(64 - SLOT_BITS)
 
 
+def place(language: int) -> tuple[int, np.uint64]:
+    """The word of a slot that belongs to a language, and its bit there."""
+    return language // WORD_BITS, np.uint64(1 << language % WORD_BITS)
+
+
 def learn(
     labelled: DataFrame,
     docs_per_language: int = 3000,
@@ -58,17 +65,16 @@ def learn(
     About ``docs_per_language`` documents of each language are used, chosen by
     a hash of their id, which bounds the work at any table size.  An n-gram
     belongs to a language if at least ``least_share`` of its documents have it.
-    Rows without a language or text teach nothing.  At most 64 languages.
+    Rows without a language or text teach nothing.
     """
     rows = labelled.select(
         labelled[id_col].alias("doc_id"), labelled[text_col].alias("text"), labelled[lang_col].alias("lang")
     ).dropna(subset=["text", "lang"])
     totals = {r["lang"]: r["n"] for r in rows.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     languages = sorted(totals)
+    table = np.zeros((1 << SLOT_BITS, max(1, -(-len(languages) // WORD_BITS))), np.uint64)
     if not languages:
-        return [], np.zeros(1 << SLOT_BITS, np.uint64)
-    if len(languages) > 64:
-        raise ValueError("a filter slot has bits for 64 languages")
+        return [], table
     chance = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) / 1_000_000
     share = F.element_at(
         F.create_map(*[F.lit(x) for lang, n in totals.items() for x in (lang, min(1.0, docs_per_language / n))]),
@@ -104,12 +110,11 @@ def learn(
         .where(F.col("n") >= least)
         .select("lang", "gram")
     )
-    table = np.zeros(1 << SLOT_BITS, np.uint64)
     for row in common.groupBy("lang").agg(F.collect_list("gram").alias("grams")).collect():
         # Bounded by 1 / least_share times the n-grams of an average document.
-        bit = np.uint64(1 << languages.index(row["lang"]))
+        word, bit = place(languages.index(row["lang"]))
         for probe in slots(np.array(row["grams"], np.int64).view(np.uint64)):
-            table[probe] |= bit
+            table[probe, word] |= bit
     return languages, table
 
 
@@ -123,8 +128,8 @@ def identify(
     and any text where nothing was learned, is ``und`` with score 0.  Ties go
     to the alphabetically first language.
     """
-    bits = [np.uint64(1 << i) for i in range(len(languages))]
-    chance = np.array([np.mean(table & bit != 0) ** PROBES for bit in bits])
+    bits = [place(i) for i in range(len(languages))]
+    chance = np.array([np.mean(table[:, word] & bit != 0) ** PROBES for word, bit in bits])
 
     def one(text: str) -> tuple[str, float]:
         if not languages or not any(map(str.isalpha, text)):
@@ -133,7 +138,7 @@ def identify(
         held = table[probes[0]]
         for probe in probes[1:]:
             held = held & table[probe]
-        hits = np.array([np.count_nonzero(held & bit) for bit in bits]) / max(1, len(held))
+        hits = np.array([np.count_nonzero(held[:, word] & bit) for word, bit in bits]) / max(1, len(held))
         real = np.clip((hits - chance) / (1 - np.minimum(chance, 0.99)), 0, 1)
         best = int(real.argmax())
         second = max([*np.delete(real, best), 0.0])

@@ -131,6 +131,16 @@ def test_personal_data_and_redaction(spark):
     assert clean.where("doc_id = 1").first()["text"].startswith("é <email>, <phone>; <ip> 300.1.1.1")
 
 
+def test_more_languages_than_bits_in_a_word(spark):
+    """Seventy made-up languages, each with words of its own."""
+    random = np.random.default_rng(4)
+    words = [["".join(random.choice([*"abcdefghijklmnopqrstuvwxyz"], 7)) for _ in range(12)] for _ in range(70)]
+    rows = [(i, " ".join(random.permutation(words[i % 70])), f"x{i % 70:02}") for i in range(280)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    found = langid.identify(docs, *langid.learn(docs)).collect()
+    assert {r["doc_id"]: r["lang"] for r in found} == {i: lang for i, _, lang in rows}
+
+
 def test_models_learn_and_accept_odd_rows(spark, odd):
     random = np.random.default_rng(2)
     pick = lambda words: " ".join(random.choice(words, 60))
