@@ -13,7 +13,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotline.llm import bpe, exactdup, fuzzyhash, langid, neardup, packing, pii, quality, tokenstore, toxicity
+from ballotline.llm import (
+    bpe, exactdup, fuzzyhash, langid, mixing, neardup, packing, pii, quality, tokenstore, toxicity,
+)
 from ballotline.llm.common import crc_mod, labelled_texts, read_documents, read_text, tokenizer_path
 from ballotline.llm.successors import map_with_next
 from ballotline.session import fresh_dir
@@ -154,3 +156,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 80 percent of their two-word shingles."""
     return neardup.near_duplicates(read_documents(spark, folder), words=2, percent=80)
+
+
+def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """A mixture half as large again as the corpus; sources weigh 3, 1 and 2 in turn and are taken twice at most."""
+    return mixing.mix(read_documents(spark, folder), weights=(3, 1, 2), share=1.5, passes=2).select(
+        "doc_id", "size", "source_size", "target", "taken"
+    )
