@@ -67,7 +67,8 @@ def hot_senders(cmds: DataFrame, skew_settings: SkewSettings = DEFAULT_SKEW) ->
 
 
 def decide(cmds: DataFrame, roster: DataFrame, stored: DataFrame | None = None,
-           skew_settings: SkewSettings = DEFAULT_SKEW, hot: DataFrame | None = None) -> DataFrame:
+           skew_settings: SkewSettings = DEFAULT_SKEW, hot: DataFrame | None = None,
+           by: tuple[str, ...] = ()) -> DataFrame:
     """Outcomes of votes and answers of ballot lookups, for the whole log.
 
     Returns one row per command of kind ``vote`` or ``voted_candidate`` with
@@ -76,22 +77,24 @@ def decide(cmds: DataFrame, roster: DataFrame, stored: DataFrame | None = None,
     request, from a stored ballot or a new one with a lower seq).
     ``stored`` holds ballots placed before the log (``user``, ``candidate_id``).
     ``hot`` names the senders to spread, if these are known (``hot_senders``).
+    ``by`` names columns that tell separate logs apart; a sender has a ballot in each.
     """
+    voter = [*by, "user"]
     user_cmds = cmds.where(F.col("kind").isin("vote", "voted_candidate"))
     user_cmds = user_cmds.join(roster_keys(roster), "candidate_id", "left").withColumn(
         "valid", (F.col("kind") == "vote") & F.coalesce(F.col("valid"), F.lit(False))
     )
     first_valid = F.min(F.when(F.col("valid"), F.struct(F.col("seq").alias("seq"), F.col("candidate_id").alias("cid"))))
-    per_user = user_cmds.groupBy("user").agg(F.count(F.lit(1)).alias("_rows"), first_valid.alias("_first"))
+    per_user = user_cmds.groupBy(*voter).agg(F.count(F.lit(1)).alias("_rows"), first_valid.alias("_first"))
     if stored is not None:
-        held = stored.select("user", F.col("candidate_id").alias("_stored_cid"), F.lit(True).alias("_has_stored"))
-        per_user = per_user.join(held, "user", "left")
+        held = stored.select(*voter, F.col("candidate_id").alias("_stored_cid"), F.lit(True).alias("_has_stored"))
+        per_user = per_user.join(held, voter, "left")
     else:
         per_user = per_user.withColumns(
             {"_stored_cid": F.lit(None).cast("string"), "_has_stored": F.lit(False)}
         )
     per_user = per_user.select(
-        "user",
+        *voter,
         "_rows",
         F.col("_first.seq").alias("_first_seq"),
         F.col("_first.cid").alias("_first_cid"),
@@ -99,8 +102,8 @@ def decide(cmds: DataFrame, roster: DataFrame, stored: DataFrame | None = None,
         F.coalesce(F.col("_has_stored"), F.lit(False)).alias("_has_stored"),
     )
     if hot is None:
-        hot = skew.hot_keys(per_user, ["user"], "_rows", skew_settings.hot_key_rows, skew_settings.max_hot_keys)
-    joined =skew.salted_join(user_cmds, per_user.drop("_rows"), ["user"], hot, "seq", skew_settings.salts)
+        hot = skew.hot_keys(per_user, voter, "_rows", skew_settings.hot_key_rows, skew_settings.max_hot_keys)
+    joined = skew.salted_join(user_cmds, per_user.drop("_rows"), voter, hot, "seq", skew_settings.salts)
     is_vote = F.col("kind") == "vote"
     outcome = F.when(
         is_vote,
@@ -125,9 +128,9 @@ def vote_outcomes(decided: DataFrame) -> DataFrame:
     return decided.where(F.col("kind") == "vote").select("seq", "user", "candidate_id", "outcome")
 
 
-def accepted_ballots(decided: DataFrame) -> DataFrame:
+def accepted_ballots(decided: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
     """Each sender's one new ballot: their accepted vote."""
-    return decided.where(F.col("outcome") == ACCEPTED).select("user", "candidate_id", "seq", "epoch_index")
+    return decided.where(F.col("outcome") == ACCEPTED).select(*by, "user", "candidate_id", "seq", "epoch_index")
 
 
 def voted_candidate_asof(decided: DataFrame) -> DataFrame:

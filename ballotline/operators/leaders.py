@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ballotline.operators.buckets import bucket_of, default_span
 from ballotline.operators.tallies import running_tally
-from ballotline.sources.roster import roster_ids
+from ballotline.sources.roster import candidate_list, candidate_places
 
 
 def _score(votes, order, id_):
@@ -26,15 +26,12 @@ def lead_changes(ballots: DataFrame, roster: DataFrame, span: int | None = None)
     """``seq``, ``leader``, ``previous_leader`` and ``leader_votes`` at each change."""
     if span is None:
         span = default_span(ballots)
-    ids = roster_ids(roster)
-    order = F.broadcast(
-        roster.select("id").withColumn("_order", F.array_position(F.array(*[F.lit(i) for i in ids]), F.col("id")))
-    )
-    counted = running_tally(ballots, span).join(order.withColumnRenamed("id", "candidate_id"), "candidate_id")
+    order = candidate_places(roster).select(F.col("id").alias("candidate_id"), F.col("place").alias("_order"))
+    counted = running_tally(ballots, span).join(order, "candidate_id")
     scored = counted.withColumns(
         {"_bucket": bucket_of(F.col("seq"), span), "_s": _score(F.col("votes"), F.col("_order"), F.col("candidate_id"))}
     )
-    opening = _score(F.lit(0).cast("bigint"), F.lit(1).cast("int"), F.lit(ids[0]))
+    opening = _score(F.lit(0).cast("bigint"), F.lit(0), F.element_at(candidate_list(roster), 1))
     per_bucket = scored.groupBy("_bucket").agg(F.max("_s").alias("_bmax"))
     # one row per bucket: a small table, scanned in bucket order
     earlier = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)

@@ -12,7 +12,8 @@ bucket and candidate, the count of ballots in earlier buckets (the carry) plus
 a running count inside the bucket.  Carries enter the window as extra rows, so
 reads, ballots and carries meet after a single exchange on the bucket, and the
 window per (bucket, candidate) and the ranking per (bucket, request) both
-reuse that partitioning.
+reuse that partitioning.  A request for the first few is compared only with the
+candidates who can come that far within its bucket.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ballotline.operators.buckets import bucket_of, work_partitions, default_span
-from ballotline.sources.roster import for_each_candidate, roster_ids
+from ballotline.sources.roster import candidate_list, candidate_places, for_each_candidate
 
 _LONG_MIN = -(2**63)
 
@@ -45,7 +46,7 @@ def tally(ballots: DataFrame, roster: DataFrame, opening: bool | DataFrame = Fal
     counts = ballot_counts(ballots).withColumnRenamed("candidate_id", "id")
     base = roster.select("id", "name", "votes")
     if isinstance(opening, DataFrame):
-        base = base.drop("votes").join(F.broadcast(opening.select("id", "votes")), "id", "left")
+        base = base.drop("votes").join(opening.select("id", "votes"), "id", "left")
     joined = base.join(counts, "id", "left")
     start = F.coalesce(F.col("votes"), F.lit(0)) if opening is not False else F.lit(0).cast("bigint")
     return joined.select("id", "name", (start + F.coalesce(F.col("n"), F.lit(0))).cast("bigint").alias("votes"))
@@ -153,68 +154,108 @@ def standings_without_candidate(votes: DataFrame, roster: DataFrame) -> DataFram
     return ranked(standings, "withdrawn")
 
 
-def _carry_rows(ballots_b: DataFrame, read_buckets: DataFrame, roster: DataFrame,
-                opening: DataFrame | None) -> DataFrame:
-    """Per (bucket with reads, candidate): ballots in earlier buckets (+ opening)."""
-    counts = ballots_b.groupBy("bucket", F.col("candidate_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
-    grid = for_each_candidate(read_buckets, roster).withColumn("n", F.lit(0).cast("bigint"))
-    rows = grid.withColumn("_grid", F.lit(0)).unionByName(counts.withColumn("_grid", F.lit(1)))
-    # grid rows sort before the counts of their own bucket, so they see earlier buckets only
-    running = Window.partitionBy("id").orderBy("bucket", "_grid").rowsBetween(Window.unboundedPreceding, 0)
-    carry = rows.withColumn("carry", F.sum("n").over(running)).where(F.col("_grid") == 0).select("bucket", "id", "carry")
+def _bucket_starts(counts: DataFrame, read_buckets: DataFrame, roster: DataFrame, opening: DataFrame | None,
+                   by: tuple[str, ...]) -> DataFrame:
+    """Per bucket with reads and candidate: ``carry``, the votes before it, and ``gain``, those inside it."""
+    listed = read_buckets.withColumn("_ids", candidate_list(roster)).select(*by, "bucket", F.posexplode("_ids").alias("place", "_id"))
+    grid = listed.select(*by, "bucket", "place", F.lit(0).cast("bigint").alias("n"), F.lit(True).alias("_read"))
+    rows = grid.unionByName(counts.select(*by, "bucket", "place", "n", F.lit(False).alias("_read")))
+    summed = rows.groupBy(*by, "bucket", "place").agg(F.sum("n").alias("gain"), F.max("_read").alias("_read"))
+    earlier = Window.partitionBy(*by, "place").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    starts = summed.withColumn("carry", F.coalesce(F.sum("gain").over(earlier), F.lit(0))).where("_read").drop("_read")
     if opening is not None:
-        # opening counters are one row per candidate: bounded by the roster
-        start = F.broadcast(opening.select("id", F.col("votes").alias("_open")))
-        carry = carry.join(start, "id").select("bucket", "id", (F.col("carry") + F.col("_open")).alias("carry"))
-    return carry
+        start = candidate_places(roster).join(opening.select("id", F.col("votes").alias("_open")), "id")
+        starts = starts.join(start.drop("id"), "place").withColumn("carry", F.col("carry") + F.col("_open")).drop("_open")
+    return starts
+
+
+def _contenders(starts: DataFrame, reads: DataFrame, by: tuple[str, ...]) -> DataFrame:
+    """Per bucket and ``_level``: the places of all candidates that can be among so many first in the bucket.
+
+    Votes only grow.  At its best, a candidate has all its votes of the bucket
+    while the others have those they began with, so the number of candidates
+    that began ahead of that says how far up it can come.
+    """
+    ends = starts.select(*by, "bucket", "place", (F.col("carry") + F.col("gain")).alias("votes"), F.lit(0).alias("_start"))
+    begins = starts.select(*by, "bucket", "place", F.col("carry").alias("votes"), F.lit(1).alias("_start"))
+    ahead = Window.partitionBy(*by, "bucket").orderBy(F.desc("votes"), "place", "_start").rowsBetween(Window.unboundedPreceding, -1)
+    best = ends.unionByName(begins).withColumn("_ahead", F.coalesce(F.sum("_start").over(ahead), F.lit(0))).where("_start = 0")
+    levels = reads.where(F.col("_level").isNotNull()).select(*by, "bucket", "_level").distinct()
+    within = best.join(levels, [*by, "bucket"]).where(F.col("_ahead") < F.col("_level"))
+    return within.groupBy(*by, "bucket", "_level").agg(F.collect_list("place").alias("_places"))
 
 
 def standings_asof(reads: DataFrame, ballots: DataFrame, roster: DataFrame, span: int | None = None,
-                   opening: DataFrame | None = None, keep: tuple[str, ...] = (),
-                   partitions: int | None = None) -> DataFrame:
-    """Every read with every candidate's votes before it, and the rank.
+                   opening: DataFrame | None = None, keep: tuple[str, ...] = (), partitions: int | None = None,
+                   by: tuple[str, ...] = (), counts: DataFrame | None = None) -> DataFrame:
+    """Every read with the candidates' votes before it, and the rank.
 
     ``reads`` has ``seq`` and the columns named in ``keep``; ``ballots`` has
-    ``candidate_id`` and ``seq``.  Returns one row per read and candidate:
-    ``seq``, ``id``, ``votes`` (the ``opening`` counter (``id``, ``votes``), if given, plus ballots
-    with a lower seq), ``rank`` and the ``keep`` columns.
+    ``candidate_id`` and ``seq``.  Returns ``seq``, ``id``, ``place`` (in id order),
+    ``votes`` (the ``opening`` counter (``id``, ``votes``), if given, plus ballots with a
+    lower seq), ``rank`` and the ``keep`` columns.  If ``quantity`` is kept, a read with one
+    of 0 or more may lack candidates below that rank: only those who can
+    reach it in the read's bucket are counted.
+
+    Logs that don't affect each other can be answered together; ``by`` names
+    the columns that tell them apart.  ``counts`` (``by``, ``bucket``, ``place``, ``n``) replaces
+    the ballots' own counts per bucket where votes can also be taken away; then
+    every read gets all candidates.
     """
     if span is None:
         span = default_span(reads.select("seq").unionByName(ballots.select("seq")))
-    reads_b = reads.select("seq", *keep).withColumn("bucket", bucket_of(F.col("seq"), span))
-    ballots_b = ballots.select("candidate_id", "seq").withColumn("bucket", bucket_of(F.col("seq"), span))
-    read_buckets = reads_b.select("bucket").distinct()
-    carry = _carry_rows(ballots_b, read_buckets, roster, opening)
+    reads_b = reads.select(*by, "seq", *keep).withColumn("bucket", bucket_of(F.col("seq"), span))
+    places = candidate_places(roster).withColumnRenamed("id", "candidate_id")
+    change = F.col("change") if "change" in ballots.columns else F.lit(1)
+    ballots_b = ballots.withColumns({"bucket": bucket_of(F.col("seq"), span), "d": change.cast("bigint")}).join(
+        places, "candidate_id"
+    )
+    pruned = "quantity" in keep and counts is None
+    if counts is None:
+        counts = ballots_b.groupBy(*by, "bucket", "place").agg(F.sum("d").alias("n"))
+    starts = _bucket_starts(counts, reads_b.select(*by, "bucket").distinct(), roster, opening, by)
+
+    if pruned:
+        # asked ranks are rounded up to powers of two, so that few lists serve all reads of a bucket
+        asked, everyone = F.greatest(F.col("quantity"), F.lit(1)), F.size(candidate_list(roster))
+        level = F.pow(F.lit(2), F.ceil(F.log2(asked))).cast("bigint")
+        reads_b = reads_b.withColumn("_level", F.when((F.col("quantity") >= 0) & (F.col("quantity") < everyone), level))
+        reads_b = reads_b.join(_contenders(starts, reads_b, by), [*by, "bucket", "_level"], "left").drop("_level")
+    else:
+        reads_b = reads_b.withColumn("_places", F.lit(None).cast("array<int>"))
 
     keep_nulls = {c: F.lit(None).cast(reads.schema[c].dataType) for c in keep}
-    read_rows = reads_b.withColumns({"_role": F.lit(2), "id": F.lit(None).cast("string"), "d": F.lit(0).cast("bigint")})
-    ballot_rows = ballots_b.select(
-        "bucket", "seq", F.col("candidate_id").alias("id"), F.lit(1).alias("_role"), F.lit(1).cast("bigint").alias("d"),
-    ).withColumns(keep_nulls)
-    carry_rows = carry.select(
-        "bucket", F.lit(_LONG_MIN).cast("bigint").alias("seq"), "id", F.lit(0).alias("_role"),
+    keep_nulls["_places"] = F.lit(None).cast("array<int>")
+    read_rows = reads_b.withColumns({"_role": F.lit(2), "place": F.lit(None).cast("int"), "d": F.lit(0).cast("bigint")})
+    ballot_rows = ballots_b.select(*by, "bucket", "seq", "place", F.lit(1).alias("_role"), "d").withColumns(keep_nulls)
+    carry_rows = starts.select(
+        *by, "bucket", F.lit(_LONG_MIN).cast("bigint").alias("seq"), "place", F.lit(0).alias("_role"),
         F.col("carry").cast("bigint").alias("d"),
     ).withColumns(keep_nulls)
-    cols = ["bucket", "seq", "id", "_role", "d", *keep]
+    cols = [*by, "bucket", "seq", "place", "_role", "d", *keep, "_places"]
     # The rows crossing this exchange are few bytes each, but every read becomes
     # one row per candidate after it; an explicit partition count keeps adaptive
     # execution from merging the buckets into a handful of tasks.
     events = (
         read_rows.select(*cols).unionByName(ballot_rows.select(*cols)).unionByName(carry_rows.select(*cols))
-        .repartition(partitions or work_partitions(reads.sparkSession), "bucket")
+        .repartition(partitions or work_partitions(reads.sparkSession), *by, "bucket")
     )
     # a read becomes one row per candidate after the exchange, map-side
     expanded = _expand_reads(events, roster)
-    running = Window.partitionBy("bucket", "id").orderBy("seq", "_role").rowsBetween(Window.unboundedPreceding, 0)
+    running = Window.partitionBy(*by, "bucket", "place").orderBy("seq", "_role").rowsBetween(Window.unboundedPreceding, 0)
     counted = expanded.withColumn("votes", F.sum("d").over(running)).where(F.col("_role") == 2)
-    return ranked(counted, "bucket", "seq").select("seq", "id", "votes", "rank", "bucket", *keep)
+    best_first = Window.partitionBy(*by, "bucket", "seq").orderBy(F.col("votes").desc(), F.col("place").asc())
+    placed = counted.withColumn("rank", F.row_number().over(best_first).cast("bigint"))
+    return placed.withColumn("_ids", candidate_list(roster)).select(
+        *by, "seq", F.element_at("_ids", F.col("place") + 1).alias("id"), "place", "votes", "rank", "bucket", *keep
+    )
 
 
 def _expand_reads(events: DataFrame, roster: DataFrame) -> DataFrame:
-    """Give each read row one row per roster candidate; other rows pass through."""
-    ids = F.array(*[F.lit(i) for i in roster_ids(roster)])
-    candidates = F.when(F.col("_role") == 2, ids).otherwise(F.array(F.col("id")))
-    return events.withColumn("id", F.explode(candidates))
+    """Give each read one row per candidate it needs; other rows pass through."""
+    everyone = F.sequence(F.lit(0), F.size(candidate_list(roster)) - 1)
+    needed = F.when(F.col("_role") == 2, F.coalesce(F.col("_places"), F.col("_all"))).otherwise(F.array(F.col("place")))
+    return events.withColumn("_all", everyone).withColumn("place", F.explode(needed)).drop("_all", "_places")
 
 
 def list_candidates_asof(standings: DataFrame) -> DataFrame:

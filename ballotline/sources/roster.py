@@ -6,7 +6,7 @@ repeated ids and null or negative counters before any operator uses it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.errors import AnalysisException
 
@@ -80,17 +80,30 @@ def roster_table(roster: DataFrame) -> DataFrame:
 
 
 def roster_ids(roster: DataFrame) -> list[str]:
-    """Roster ids in code-point order, as the table has them now.
+    """Roster ids in code-point order, as the table has them now."""
+    return sorted((r["id"] for r in roster.select("id").collect()), key=lambda s: s.encode("utf-8"))
+
+
+def candidate_list(roster: DataFrame, value: Column | None = None) -> Column:
+    """An array with every candidate's ``value`` (by default the id), in id order.
 
-    They are used to give each request or epoch one row per candidate.
+    It is a scalar subquery: Spark reads the roster once when the job runs and
+    hands the array to the tasks, whatever its length.
     """
-    return sorted((r["id"] for r in roster.select("id").collect()), key=lambda s: s.encode("utf-8"))
+    value = F.col("id") if value is None else value
+    entries = F.array_sort(F.collect_list(F.struct(F.col("id").alias("id"), value.alias("value"))))
+    return roster.agg(F.transform(entries, lambda entry: entry["value"]).alias("values")).scalar()
+
+
+def candidate_places(roster: DataFrame) -> DataFrame:
+    """``id`` and ``place``: each candidate's place in id order, from 0."""
+    one = roster.sparkSession.range(1).select(candidate_list(roster).alias("_ids"))
+    return one.select(F.posexplode("_ids").alias("place", "id"))
 
 
 def for_each_candidate(df: DataFrame, roster: DataFrame, name: str = "id") -> DataFrame:
     """One row per input row and roster candidate, the candidate in ``name``."""
-    ids = roster_ids(roster)
-    return df.withColumn(name, F.explode(F.array(*[F.lit(i) for i in ids])))
+    return df.withColumn("_ids", candidate_list(roster)).withColumn(name, F.explode("_ids")).drop("_ids")
 
 
 # SQL stating the expected result (DuckDB), checked by the tests.
