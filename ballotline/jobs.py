@@ -31,10 +31,12 @@ from ballotline.operators import tallies as T
 from ballotline.operators.buckets import SeqRange, seq_range
 from ballotline.plans import batches as BA
 from ballotline.plans import replay as R
+from ballotline.schemas import QUARANTINE
 from ballotline.sources import inputs as I
 from ballotline.sources import notices as N
 from ballotline.sources import roster as RO
 from ballotline.sources import state as S
+from ballotline.sources import store as ST
 from ballotline.sources import submissions as SUB
 
 
@@ -170,8 +172,11 @@ def route_actions(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.route_actions(Tables(spark, base_dir).cmds)
 
 
-def quarantine_inputs(spark: SparkSession, base_dir: str) -> DataFrame:
-    return C.quarantine_inputs(Tables(spark, base_dir).cmds)
+def quarantine_inputs(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The quarantine table, written anew by every run and read back."""
+    out = out_dir or ST.standing_folder(spark, "quarantine", base_dir)
+    ST.publish(C.quarantine_inputs(Tables(spark, base_dir).cmds), out)
+    return spark.read.schema(QUARANTINE).parquet(ST.published(spark, out))
 
 
 def fallback_replies(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -253,12 +258,28 @@ def candidate_by_id(spark: SparkSession, base_dir: str) -> DataFrame:
     return B.candidate_by_id(t.cmds, t.roster)
 
 
-def append_ballots(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored ballots plus the log's new ones; written as a table and read back."""
-    t = Tables(spark, base_dir)
-    out = t.work_dir("ballots")
-    B.append_ballots(t.stored, t.new_ballots_after_stored).write.parquet(out)
-    return spark.read.parquet(out)
+def updated_store(t: Tables, state_dir: str | None = None) -> tuple[ST.BallotStore, str]:
+    """The store after the folder's log was applied to it, and the log's name there.
+
+    The store at ``state_dir`` begins with the folder's stored ballots and
+    counters; later logs continue from what earlier ones left.  Without
+    ``state_dir`` the folder's tables have a store of their own, found again as
+    long as they stay the same.
+    """
+    counters = t.roster.select("id", "votes")
+    log = ST.fingerprint(t.cmds.where(F.col("kind") == "vote").select("seq", "user", "candidate_id"))
+    if state_dir is None:
+        state_dir = f"{session.checkpoint_root(t.spark)}/state-{log}-{ST.fingerprint(t.stored, counters)}"
+    store = ST.BallotStore(t.spark, state_dir)
+    store.open(t.stored, counters)
+    store.apply(log, t.cmds, t.roster)
+    return store, log
+
+
+def append_ballots(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """All ballots in the store once the log's new ones are added; a second run adds none."""
+    store, _ = updated_store(Tables(spark, base_dir), state_dir)
+    return store.ballots().select("user", "candidate_id", "seq", "source")
 
 
 def orphan_ballots(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -287,12 +308,10 @@ def vote_share(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.vote_share(Tables(spark, base_dir).tallies)
 
 
-def increment_tally(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Stored counters plus new ballots; the result is stored as the next counters."""
-    t = Tables(spark, base_dir)
-    out = t.work_dir("counters")
-    T.increment_tally(t.new_ballots_after_stored, t.roster).write.parquet(out)
-    return spark.read.parquet(out)
+def increment_tally(spark: SparkSession, base_dir: str, state_dir: str | None = None) -> DataFrame:
+    """Stored counters plus the log's new ballots, stored as the next counters."""
+    store, log = updated_store(Tables(spark, base_dir), state_dir)
+    return store.counters(log).select("id", "stored_votes", "new_votes", "votes")
 
 
 def tally_asof(spark: SparkSession, base_dir: str, at_seq: int | None = None) -> DataFrame:
@@ -355,12 +374,13 @@ def render_replies(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.replies(t.cmds, t.roster, R.EMPTY, t.span, t.skew, decided=t.decided).select("seq", "reply")
 
 
-def write_notices(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Notices from empty state, written partitioned by epoch and read back."""
+def write_notices(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Notices from empty state, partitioned by epoch; a rerun replaces those of the run before."""
     t = Tables(spark, base_dir)
-    out = t.work_dir("notices")
-    N.write_notices(N.notices_from_replies(R.replies(t.cmds, t.roster, R.EMPTY, t.span, t.skew, t.decided)), out)
-    return N.read_notices(spark, out)
+    out = out_dir or ST.standing_folder(spark, "notices", base_dir)
+    replies = R.replies(t.cmds, t.roster, R.EMPTY, t.span, t.skew, t.decided)
+    ST.publish(N.notices_from_replies(replies), out, ("epoch_index",))
+    return N.read_notices(spark, ST.published(spark, out))
 
 
 def replay_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -370,12 +390,17 @@ def replay_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -
     return N.read_notices(spark, paths["notices"])
 
 
-def replay_from_state(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Continue from the stored counters and ballots; returns every reply."""
+def replay_from_state(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                      state_dir: str | None = None) -> DataFrame:
+    """Continue from the stored counters and ballots; returns every reply.
+
+    New ballots and counters go to the store, where the next log finds them.
+    """
     t = Tables(spark, base_dir)
-    state = R.State(ballots=t.stored, opening=t.roster.select("id", "votes"))
+    store, log = updated_store(t, state_dir)
+    ballots, opening = store.before(log)
     out = out_dir or t.work_dir("replay-from-state")
-    paths = R.replay(t.cmds, t.roster, out, state, t.span, t.skew)
+    paths = R.replay(t.cmds, t.roster, out, R.State(ballots, opening), t.span, t.skew)
     notices = N.read_notices(spark, paths["notices"])
     return notices.select("seq", decode_prefixed_hex(F.col("payload"))["text"].alias("reply"))
 
