@@ -27,19 +27,24 @@ from ballotline.operators import audit as AU
 from ballotline.operators import ballots as B
 from ballotline.operators import commands as C
 from ballotline.operators import leaders as L
+from ballotline.operators import links as LI
 from ballotline.operators import tallies as T
 from ballotline.operators.buckets import SeqRange, seq_range
 from ballotline.plans import batches as BA
 from ballotline.plans import replay as R
-from ballotline.schemas import QUARANTINE
+from ballotline.plans import sessions as SE
+from ballotline.schemas import QUARANTINE, SESSION_INPUTS, SESSION_NOTICES
 from ballotline.sources import inputs as I
 from ballotline.sources import notices as N
 from ballotline.sources import roster as RO
 from ballotline.sources import state as S
 from ballotline.sources import store as ST
 from ballotline.sources import submissions as SUB
+from ballotline.sources.roster import for_each_candidate
 
 
+SUBMISSION_REPLIES = "submission_id BIGINT, network STRING, reply STRING, reason STRING"
+
 _COMMANDS: dict[tuple, str] = {}
 
 
@@ -111,6 +116,15 @@ class Tables:
     def indexed(self) -> DataFrame:
         return N.read_indexed_notices(self.spark, self.path("indexed_notices"))
 
+    @cached_property
+    def session_inputs(self) -> DataFrame:
+        session.configure(self.spark)
+        return self.spark.read.schema(SESSION_INPUTS).parquet(self.path("session_inputs"))
+
+    @cached_property
+    def session_notices(self) -> DataFrame:
+        return self.spark.read.schema(SESSION_NOTICES).parquet(self.path("session_notices"))
+
     @cached_property
     def seqs(self) -> SeqRange:
         """Seq range of the raw log; reads only the seq column."""
@@ -417,9 +431,41 @@ def epoch_rollforward(spark: SparkSession, base_dir: str, root: str | None = Non
     return BA.epoch_rollforward(t.cmds, t.roster, root or t.work_dir("rollforward"), t.skew)
 
 
+def notice_diff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Replies of recorded sessions that a fresh replay gives differently."""
+    t = Tables(spark, base_dir)
+    return SE.notice_diff(t.session_inputs, t.session_notices, t.roster)
+
+
+def submission_replies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The reply every typed command gets on its network.
+
+    Each network's notices, ballots and final tallies are written apart from
+    those of others; a rerun replaces them.
+    """
+    t = Tables(spark, base_dir)
+    out = out_dir or ST.standing_folder(spark, "networks", base_dir)
+    replies, ballots = SE.submission_replies(t.submissions, t.roster)
+    ST.publish(replies.withColumn("deployment", F.col("network")), f"{out}/replies", ("deployment",))
+    ST.publish(ballots.withColumn("deployment", F.col("network")), f"{out}/ballots", ("deployment",))
+    counts = ballots.groupBy("network", F.col("candidate_id").alias("id")).agg(F.count(F.lit(1)).alias("n"))
+    networks = for_each_candidate(t.submissions.select("network").distinct(), t.roster)
+    tallies = networks.join(counts, ["network", "id"], "left").select(
+        "network", "id", F.coalesce("n", F.lit(0)).cast("bigint").alias("votes"), F.col("network").alias("deployment")
+    )
+    ST.publish(tallies, f"{out}/tallies", ("deployment",))
+    return spark.read.schema(SUBMISSION_REPLIES).parquet(ST.published(spark, f"{out}/replies"))
+
+
 # Audits
 
 
+def linked_voters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Addresses linked by claimed identities, to see whether one person holds several ballots."""
+    t = Tables(spark, base_dir)
+    return LI.linked_voters(C.spoofed_user_fields(t.cmds), t.ballots)
+
+
 def dedupe_redeliveries(spark: SparkSession, base_dir: str) -> DataFrame:
     return AU.dedupe_redeliveries(Tables(spark, base_dir).raw)
 

@@ -87,6 +87,26 @@ INDEXED_NOTICES = StructType(
     ]
 )
 
+SESSION_INPUTS = StructType(
+    [
+        StructField("session_id", StringType()),
+        StructField("epoch_index", LongType()),
+        StructField("input_index", LongType()),
+        StructField("msg_sender", StringType()),
+        StructField("payload", StringType()),
+    ]
+)
+
+SESSION_NOTICES = StructType(
+    [
+        StructField("session_id", StringType()),
+        StructField("epoch_index", LongType()),
+        StructField("input_index", LongType()),
+        StructField("notice_index", LongType()),
+        StructField("payload", StringType()),
+    ]
+)
+
 NOTICES = StructType(
     [
         StructField("seq", LongType()),
