@@ -13,6 +13,7 @@ wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 from dataclasses import dataclass
 from functools import cached_property
@@ -31,6 +32,7 @@ from ballotline.operators import links as LI
 from ballotline.operators import tallies as T
 from ballotline.operators.buckets import SeqRange, seq_range
 from ballotline.plans import batches as BA
+from ballotline.plans import nightly as NI
 from ballotline.plans import replay as R
 from ballotline.plans import sessions as SE
 from ballotline.schemas import QUARANTINE, SESSION_INPUTS, SESSION_NOTICES
@@ -431,6 +433,30 @@ def epoch_rollforward(spark: SparkSession, base_dir: str, root: str | None = Non
     return BA.epoch_rollforward(t.cmds, t.roster, root or t.work_dir("rollforward"), t.skew)
 
 
+def nightly_corrections(spark: SparkSession, base_dir: str, out_dir: str | None = None,
+                        since: dt.date | None = None) -> DataFrame:
+    """Run the service once per landing day; returns the published replies that later runs corrected.
+
+    Every run's replies and the ballots and counters after the last one are
+    kept in ``out_dir``.  With ``since``, only that day's run and later ones are done
+    (again), from the ballots that the earlier runs stored there.
+    """
+    t = Tables(spark, base_dir)
+    roster = RO.load_roster(spark, t.path("roster"))
+    out = out_dir or ST.standing_folder(spark, "nights", base_dir)
+    first, earlier = None, None
+    if since is not None:
+        first = since.toordinal() - dt.date(1970, 1, 1).toordinal()
+        earlier = spark.read.schema(NI.HISTORY).parquet(ST.published(spark, f"{out}/ballots")).where(F.col("run") < first)
+    nights = NI.run_nights(t.cmds, roster, t.span, first, earlier, t.skew)
+    ST.publish(nights.replies, f"{out}/replies", ("run",))
+    ST.publish(nights.history, f"{out}/ballots")
+    current = nights.history.groupBy("user").agg(F.min_by("candidate_id", "seq").alias("candidate_id"))
+    ST.publish(T.tally(current, roster), f"{out}/counters")
+    told = spark.read.schema("seq BIGINT, reply STRING, corrected BOOLEAN, run INT").parquet(ST.published(spark, f"{out}/replies"))
+    return told.where("corrected").select(F.date_from_unix_date("run").alias("run_date"), "seq", "reply")
+
+
 def notice_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     """Replies of recorded sessions that a fresh replay gives differently."""
     t = Tables(spark, base_dir)
