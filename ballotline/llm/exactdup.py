@@ -14,7 +14,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ballotline.llm.common import id_and_text, stored, with_group_facts
+from ballotline.llm.common import id_and_text, stored, with_group_facts, with_group_parts
 
 
 def text_digest(text: Column) -> Column:
@@ -66,14 +66,14 @@ def deduplicate(
     new = batch.join(known, "digest", "left_anti")
     seen = stored(known.join(batch.select("digest"), "digest", "left_semi"), "known-digests")
     index.append(new)
-    groups = with_group_facts(digests, ["digest"], F.col("doc_id"), {"largest": (F.max, F.col("doc_id"))})
-    old = seen.select("digest", F.col("keep_id").alias("old_id"), F.lit(True).alias("old"))
-    old_groups = groups.join(old, "digest", "left")
-    keep_id = F.when(F.col("old"), F.col("old_id")).otherwise(F.col("largest"))
-    return old_groups.select(
+    held = index.read().join(batch.select("digest"), "digest", "left_semi")
+    old = seen.select("digest", F.lit(True).alias("old"))
+    sized = with_group_facts(digests, ["digest"], F.col("doc_id"), {})
+    named = with_group_parts(sized, held.join(old, "digest", "left"), ["digest"])
+    return named.select(
         "doc_id",
-        keep_id.alias("keep_id"),
+        "keep_id",
         F.col("n").alias("group_size"),
-        (F.col("old").isNull() & F.col("doc_id").eqNullSafe(F.col("largest"))).alias("kept"),
+        (F.col("old").isNull() & F.col("doc_id").eqNullSafe(F.col("keep_id"))).alias("kept"),
         "digest",
     )

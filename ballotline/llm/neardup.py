@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ballotline.llm.common import flag_possible, id_and_text, map_batches, stored, with_group_facts
+from ballotline.llm.common import flag_possible, id_and_text, map_batches, stored, with_group_facts, with_group_parts
 
 BAND = 5
 BANDS = 40
@@ -38,8 +38,8 @@ CHANCE_EQUAL = 2.0**-MANTISSA_BITS / 3
 SMALL_BAND = 24
 BLOCK = 64
 COLUMNS_AT_ONCE = 1 << 16
-# Sketches may miss the true similarity by 3.5 standard deviations.
-SLACK = 3.5 * (0.8 * 0.2 / REGISTERS) ** 0.5
+# Sketches may miss the true similarity by so many standard deviations.
+SLACK = 5
 BYTES_AT_ONCE = 1 << 20
 
 BASE = 0x9E3779B97F4A7C15
@@ -193,12 +193,17 @@ class Likeness:
     """Whether two documents are linked: first by their sketches, then by their sets."""
 
     def __init__(self, percent: int):
-        self.percent, self.least = percent, percent / 100 - SLACK
+        self.percent = percent
 
-    def promising(self, one: bytes, others: bytes) -> np.ndarray:
-        """Which of several sketches may belong to linked sets."""
+    def promising(self, one: bytes, others: bytes, shingles: bytes) -> np.ndarray:
+        """Which of several sketches may belong to sets linked to the one with these shingles.
+
+        A small set fills many registers with the same few hashes, so it counts
+        as having no more registers than shingles.
+        """
         equal = np.frombuffer(others, "<u2").reshape(-1, REGISTERS) == np.frombuffer(one, "<u2")
-        return similarity(equal.mean(axis=1)) >= self.least
+        share, drawn = self.percent / 100, min(REGISTERS, len(shingles) // 8)
+        return similarity(equal.mean(axis=1)) >= share - SLACK * (share * (1 - share) / drawn) ** 0.5
 
     def linked(self, one: bytes, other: bytes) -> bool:
         x, y = np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)
@@ -216,7 +221,7 @@ def confirm(pairs: DataFrame, members: DataFrame, likeness: Likeness) -> DataFra
     def make():
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             values = zip(*(batch.column(c).to_pylist() for c in ("sketch_a", "sketch_b", "set_a", "set_b")))
-            good = [bool(likeness.promising(p, q)[0]) and likeness.linked(x, y) for p, q, x, y in values]
+            good = [bool(likeness.promising(p, q, x)[0]) and likeness.linked(x, y) for p, q, x, y in values]
             return batch.select(["a", "b"]).filter(pa.array(good, pa.bool_()))
 
         return work
@@ -299,7 +304,7 @@ def against_members(outside: DataFrame, groups: DataFrame, members: DataFrame, l
                 inner = inner.as_py()
                 table = b"".join(x["sketch"] for x in inner)
                 for one in outer.as_py():
-                    near = np.flatnonzero(likeness.promising(one["sketch"], table))
+                    near = np.flatnonzero(likeness.promising(one["sketch"], table, one["set"]))
                     found = next((inner[i]["id"] for i in near if likeness.linked(one["set"], inner[i]["set"])), None)
                     if found is not None:
                         a.append(min(one["id"], found))
@@ -360,7 +365,7 @@ def within_bands(rows: DataFrame, members: DataFrame, likeness: Likeness) -> Dat
                 table = b"".join(others["sketch"])
                 open_pairs = (component[:, None] != other) & ~earlier
                 for i in np.flatnonzero(open_pairs.any(axis=1)):
-                    open_pairs[i] &= likeness.promising(docs["sketch"][i], table)
+                    open_pairs[i] &= likeness.promising(docs["sketch"][i], table, docs["set"][i])
                 some, rest = np.flatnonzero(open_pairs.any(axis=1)), np.flatnonzero(open_pairs.any(axis=0))
                 if len(some):
                     sets, other_sets = ([np.frombuffer(x["set"][i], np.uint64) for i in at] for x, at in ((docs, some), (others, rest)))
@@ -446,14 +451,3 @@ def near_duplicates(
     return ids.select(
         "doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept")
     )
-
-
-def with_group_parts(rows: DataFrame, named: DataFrame, keys: list[str], parts: int = 64) -> DataFrame:
-    """Left join of rows to one row per key, where a key may hold any share of the rows.
-
-    Each key's rows are joined in up to ``parts`` parts, to as many copies of its row.
-    """
-    part = F.pmod(F.xxhash64("doc_id"), F.lit(parts)).cast("int")
-    rows = rows.withColumn("_part", part)
-    copies = rows.select(*keys, "_part").distinct().join(named, keys)
-    return rows.join(copies, [*keys, "_part"], "left").drop("_part")

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 from collections import Counter, defaultdict
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -52,10 +53,40 @@ CONTEXT = {
     "phone": r"(?i)\b(?:phone|tel|call|fax|mobile|cell|telefon|t[eé]l[eé]phone|tel[eé]fono)\b",
 }
 BEFORE = 30
+RUN = 256
 SPANS = "array<struct<kind:string,strict:boolean,start:int,stop:int,m:string,before:string>>"
 LABELERS = ("format", "gazetteer", "context")
 
 
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often ``use`` names it."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def with_running(rows: Column, values: Column, total: Callable[[Column], Column], use: Callable[[Column, Column], Column]) -> Column:
+    """``use`` of every row of an array and the total (a sum or a maximum from 0) of the values before it.
+
+    Totals are kept for every RUN rows, and those in between are added anew, so
+    the work doesn't grow with the square of the number of rows.
+    """
+    def runs(given: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(given), F.lit(1)), F.lit(RUN))
+        return F.transform(starts, lambda at: total(F.slice(given, at, RUN)))
+
+    def before_runs(each: Column) -> Column:
+        first = F.array(F.lit(0))
+        return F.aggregate(each, first, lambda seen, one: F.concat(seen, F.array(total(F.array(F.element_at(seen, -1), one)))))
+
+    def each_row(given: Column, before: Column) -> Column:
+        def at(row: Column, i: Column) -> Column:
+            inside = total(F.slice(given, i - i % RUN + 1, i % RUN))
+            return use(row, total(F.array(F.element_at(before, F.floor(i / RUN).cast("int") + 1), inside)))
+
+        return F.transform(rows, at)
+
+    return let(values, lambda given: let(let(runs(given), before_runs), lambda before: each_row(given, before)))
+
+
 def spans_of(kind: str, strict: bool, pattern: str, test: str) -> Column:
     """Valid matches of one pattern in ``text``, with their positions in code points.
 
@@ -64,22 +95,25 @@ def spans_of(kind: str, strict: bool, pattern: str, test: str) -> Column:
     """
     text = F.col("text")
     none = F.array().cast(SPANS)
+    parts = F.arrays_zip(
+        F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("match")
+    )
 
-    def step(seen: Column, part: Column) -> Column:
-        gap, match = part["0"], part["1"]
-        start = seen["at"] + F.length(gap)
-        stop = start + F.coalesce(F.length(match), F.lit(0))
-        span = F.struct(
-            F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), start.alias("start"), stop.alias("stop"),
-            match.alias("m"), F.right(gap, F.lit(BEFORE)).alias("before"),
+    def located(part: Column, at: Column) -> Column:
+        start = at + F.length(part["gap"])
+        return F.struct(
+            F.lit(kind).alias("kind"), F.lit(strict).alias("strict"), start.alias("start"),
+            (start + F.length(part["match"])).alias("stop"), part["match"].alias("m"),
+            F.right(part["gap"], F.lit(BEFORE)).alias("before"),
         )
-        valid = match.isNotNull() & VALID[kind](match)
-        return F.struct(stop.alias("at"), F.when(valid, F.concat(seen["spans"], F.array(span))).otherwise(seen["spans"]).alias("spans"))
 
-    parts = F.arrays_zip(F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)))
-    found = F.aggregate(parts, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda seen: seen["spans"])
+    def found(cut: Column) -> Column:
+        lengths = F.transform(cut, lambda part: F.length(part["gap"]) + F.coalesce(F.length(part["match"]), F.lit(0)))
+        spans = with_running(cut, lengths, lambda many: F.aggregate(many, F.lit(0), lambda a, b: a + b), located)
+        return F.filter(spans, lambda span: span["m"].isNotNull() & VALID[kind](span["m"]))
+
     can_match = F.contains(text, F.lit(test)) if test == "@" else text.rlike(test)
-    return F.when(can_match, found).otherwise(none)
+    return F.when(can_match, let(parts, found)).otherwise(none)
 
 
 def overlaps(one: Column, other: Column) -> Column:
@@ -223,16 +257,34 @@ def redact(docs: DataFrame, model: SpanModel, text_col: str = "text") -> DataFra
     """
     found = decided(candidates(docs.select(F.struct("*").alias("row"), docs[text_col].alias("text"))), model)
 
-    def step(seen: Column, span: Column) -> Column:
-        fresh = span["start"] >= seen["at"]
-        kept = F.substring(F.col("text"), seen["at"] + 1, span["start"] - seen["at"])
-        return F.struct(
-            F.greatest(seen["at"], span["stop"]).alias("at"),
-            F.when(fresh, F.concat(seen["out"], kept, F.lit("<"), span["kind"], F.lit(">"))).otherwise(seen["out"]).alias("out"),
-        )
+    def largest(many: Column) -> Column:
+        return F.greatest(F.coalesce(F.array_max(many), F.lit(0)), F.lit(0))
+
+    def pieces(text: Column, spans: Column) -> Column:
+        """What replaces a run of spans and the text between them, given the text from ``at`` on."""
+        def piece(span: Column, at: Column) -> Column:
+            kept = F.substring(text["part"], at - text["at"] + 1, span["start"] - at)
+            return F.when(span["start"] >= at, F.concat(kept, F.lit("<"), span["kind"], F.lit(">"))).otherwise("")
+
+        return F.array_join(F.transform(spans, lambda x: piece(x["span"], x["at"])), "")
+
+    def replaced(spans: Column) -> Column:
+        stops = F.transform(spans, lambda span: span["stop"])
+        return with_running(spans, stops, largest, lambda span, at: F.struct(span.alias("span"), at.alias("at")))
+
+    def joined(placed: Column) -> Column:
+        def run(first: Column) -> Column:
+            some = F.slice(placed, first, RUN)
+            at = placed[first - 1]["at"]
+            long = F.element_at(some, -1)["span"]["start"] - at
+            part = F.struct(at.alias("at"), F.substring(F.col("text"), at + 1, F.greatest(long, F.lit(0))).alias("part"))
+            return let(part, lambda text: pieces(text, some))
+
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(placed), F.lit(1)), F.lit(RUN))
+        end = largest(F.transform(placed, lambda x: x["span"]["stop"]))
+        return F.concat(F.array_join(F.transform(firsts, run), ""), F.substring(F.col("text"), end + 1, F.length("text")))
 
-    rest = lambda seen: F.concat(seen["out"], F.substring(F.col("text"), seen["at"] + 1, F.length("text")))
-    clean = F.aggregate(F.array_sort("spans"), F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), step, rest)
+    clean = let(F.array_sort("spans"), lambda spans: let(replaced(spans), joined))
     return found.select("row.*", F.when(F.size("spans") > 0, clean).otherwise(F.col("text")).alias("_redacted")).select(
         *[F.col("_redacted").alias(c) if c == text_col else F.col(f"`{c}`") for c in docs.columns]
     )

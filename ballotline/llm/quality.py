@@ -24,11 +24,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ballotline.llm.common import id_and_text, map_batches
-from ballotline.llm.subwords import trim
+from ballotline.llm.subwords import forget_words, trim
 
 SHAPES = 256
 DIMENSIONS = 64
 REMEMBERED = 200_000
+# Longer runs, as in scripts without spaces, count as several words.
+LONGEST = 40
+PAIRS_AT_ONCE = 50_000
 UPPER, LOWER, DIGIT = re.compile(r"[^\W\d_a-z]+"), re.compile(r"[a-zß-ÿ]+"), re.compile(r"\d+")
 
 
@@ -40,7 +43,7 @@ class Rows(dict):
         self.words = len(vocabulary)
 
     def __missing__(self, word: str) -> int:
-        shape = UPPER.sub("A", LOWER.sub("a", DIGIT.sub("0", word[:40])))
+        shape = UPPER.sub("A", LOWER.sub("a", DIGIT.sub("0", word)))
         row = self[word] = self.words + crc32(shape.encode()) % SHAPES
         return row
 
@@ -59,6 +62,8 @@ class QualityModel(NamedTuple):
 
 def word_rows(text: str, rows: Rows) -> np.ndarray:
     words = text.split()
+    if max(map(len, words), default=0) > LONGEST:
+        words = [word[at : at + LONGEST] for word in words for at in range(0, len(word), LONGEST)]
     trim(rows, rows.words + REMEMBERED)
     again = rows.words + SHAPES
     return np.array([*map(rows.__getitem__, words), *[again] * sum(map(eq, words, words[1:]))], np.int64)
@@ -86,6 +91,7 @@ def context_vectors(sample: DataFrame, vocabulary: list[str]) -> np.ndarray:
     n = len(vocabulary) + SHAPES + 1
 
     def make():
+        forget_words()
         index, rows = index_vectors(n), Rows(vocabulary)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
@@ -94,9 +100,11 @@ def context_vectors(sample: DataFrame, vocabulary: list[str]) -> np.ndarray:
             for step in (1, 2):
                 words += [x for f in found for x in (f[step:], f[:-step])]
                 beside += [x for f in found for x in (f[:-step], f[step:])]
-            words, beside = np.concatenate(words), index[np.concatenate(beside)]
-            total = np.stack([np.bincount(words, column, n) for column in beside.T], axis=1).astype(np.float32)
-            return pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], ["total"])
+            words, beside, total = np.concatenate(words), np.concatenate(beside), np.zeros((n, DIMENSIONS))
+            for at in range(0, len(words), PAIRS_AT_ONCE):
+                some, vectors = words[at : at + PAIRS_AT_ONCE], index[beside[at : at + PAIRS_AT_ONCE]]
+                total += np.stack([np.bincount(some, column, n) for column in vectors.T], axis=1)
+            return pa.RecordBatch.from_arrays([pa.array([total.astype(np.float32).tobytes()], pa.binary())], ["total"])
 
         return work
 
@@ -186,6 +194,7 @@ def pooled_vectors(rows: DataFrame, vocabulary: list[str], vectors: np.ndarray,
 
 def scorer(model: QualityModel):
     """A function from texts to their probabilities of being good."""
+    forget_words()
     known = Rows(model.vocabulary)
 
     def probabilities(texts: list[str | None]) -> np.ndarray:

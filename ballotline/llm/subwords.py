@@ -53,7 +53,7 @@ class Pieces(dict):
     def __missing__(self, piece: str) -> bytes:
         if piece.isalpha():
             found = self.one_word(self.prefix + piece)
-        elif piece and piece[-1] in MARKS and piece[:-1].isalpha():
+        elif piece and piece[-1] in MARKS and self.stays_letters(piece[:-1]):
             found = self[piece[:-1]] + self.marks[piece[-1]]
         else:
             found = self.whole(self.prefix + piece)
@@ -61,6 +61,12 @@ class Pieces(dict):
             self[piece] = found
         return found
 
+    def stays_letters(self, word: str) -> bool:
+        """Whether a word is all letters, also in the vocabulary's lower case, which can add marks."""
+        if word.isascii() or self.tokenizer.normalizer is None:
+            return word.isalpha()
+        return word.isalpha() and self.tokenizer.normalizer.normalize_str(word).isalpha()
+
     def one_word(self, word: str) -> bytes:
         """Ids of letters only, which the vocabulary's split pattern keeps together."""
         if self.tokenizer.normalizer is not None:
@@ -108,3 +114,8 @@ class SubwordEncoder:
 def subword_encoder(tokenizer_json: str) -> SubwordEncoder:
     """One encoder for all tasks of a Python worker, so that it learns each word once."""
     return SubwordEncoder(tokenizer_json)
+
+
+def forget_words() -> None:
+    """Free what a Python worker remembers for encoding, before work that needs the memory."""
+    subword_encoder.cache_clear()
