@@ -120,6 +120,11 @@ def standings_by_epoch(ballots: DataFrame, epochs: DataFrame, roster: DataFrame)
     per_epoch = ballots.where(F.col("epoch_index").isNotNull()).groupBy(
         "epoch_index", F.col("candidate_id").alias("id")
     ).agg(F.count(F.lit(1)).alias("n"))
+    return standings_from_counts(per_epoch, epochs, roster)
+
+
+def standings_from_counts(per_epoch: DataFrame, epochs: DataFrame, roster: DataFrame) -> DataFrame:
+    """As ``standings_by_epoch``, from ballots already counted (``epoch_index``, ``id``, ``n``)."""
     grid = for_each_candidate(epochs.select("epoch_index").distinct(), roster).withColumn("n", F.lit(0).cast("bigint"))
     rows = grid.withColumn("_grid", F.lit(1)).unionByName(per_epoch.withColumn("_grid", F.lit(0)))
     running = Window.partitionBy("id").orderBy("epoch_index", "_grid").rowsBetween(Window.unboundedPreceding, 0)

@@ -1,0 +1,120 @@
+"""Ballots over a stream, and the standings that follow from them.
+
+``ballot_changes`` keeps one ballot per voter as keyed state that never expires:
+the valid vote with the lowest seq so far.  Whenever a voter's ballot begins or
+moves to a lower vote, it gives the new ballot and the one it replaces.  State
+holds only that ballot, no earlier batch is read again, and redelivered votes
+change nothing.
+
+Votes are counted per epoch and candidate.  A micro-batch adds and takes away
+what its changes say and publishes the next snapshot, whose size depends on
+epochs and candidates, not on the stream.  A snapshot names its micro-batch, so
+a retried one isn't counted twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import pandas as pd
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from ballotline.operators import ballots as B
+from ballotline.operators import commands as C
+from ballotline.operators import tallies as T
+from ballotline.sources.inputs import ADVANCE
+from ballotline.sources.store import publish, published
+
+NO_EPOCH = -1
+BALLOT = "seq BIGINT, candidate_id STRING, epoch_index BIGINT"
+CHANGES = f"user STRING, {BALLOT}, previous_seq BIGINT, previous_candidate_id STRING, previous_epoch_index BIGINT"
+COUNTS = "epoch_index BIGINT, id STRING, n BIGINT, batch BIGINT"
+
+
+def stream_commands(landing: DataFrame, root: str, files_per_batch: int) -> DataFrame:
+    """A stream of routed commands, redelivered copies included.
+
+    One query decodes what lands into files; others read these as a stream of
+    their own, so that nothing is decoded again for them.
+    """
+    names = ("msg_sender", "epoch_index", "input_index")
+    inputs = landing.select("seq", "request_type", *[F.col(f"metadata.{n}").alias(n) for n in names], "payload")
+    decoded = C.commands(inputs).select("seq", "kind", "user", "candidate_id", "epoch_index")
+    finish(decoded.writeStream.format("parquet").option("path", f"{root}/commands"), f"{root}/_checkpoint-commands")
+    stream = landing.sparkSession.readStream.schema(decoded.schema).option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(f"{root}/commands")
+
+
+def lower_ballot(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The voter's ballot after these votes and the one before, if they differ."""
+    held = best = state.get if state.exists else None
+    for frame in frames:
+        seq, candidate_id, epoch_index = frame.loc[frame["seq"].idxmin(), ["seq", "candidate_id", "epoch_index"]]
+        if best is None or seq < best[0]:
+            best = (int(seq), candidate_id, int(epoch_index))
+    if best != held:
+        state.update(best)
+        names = [field.split()[0] for field in CHANGES.split(", ")]
+        yield pd.DataFrame([(*key, *best, *(held or (-1, "", NO_EPOCH)))], columns=names)
+
+
+def ballot_changes(cmds: DataFrame, roster: DataFrame) -> DataFrame:
+    """A row whenever a voter's ballot begins (``previous_candidate_id`` is then empty) or moves."""
+    votes = B.validate_candidates(cmds, roster).where("valid").select(
+        "user", "seq", "candidate_id", F.coalesce("epoch_index", F.lit(NO_EPOCH)).alias("epoch_index")
+    )
+    return votes.groupBy("user").applyInPandasWithState(
+        lower_ballot, CHANGES, BALLOT, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def finish(query: Callable, checkpoint: str) -> None:
+    """Run a stream writer over everything that has landed, then stop."""
+    query.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+
+
+def count_epochs(landing: DataFrame, root: str) -> None:
+    """Keep every epoch of an advance input once."""
+    epochs = landing.where((F.col("request_type") == ADVANCE) & F.col("metadata.epoch_index").isNotNull()).select(
+        F.col("metadata.epoch_index").alias("epoch_index")
+    )
+    writer = epochs.dropDuplicates(["epoch_index"]).writeStream.format("parquet").option("path", f"{root}/epochs")
+    finish(writer, f"{root}/_checkpoint-epochs")
+
+
+def latest_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Ballots per epoch and candidate after the last micro-batch."""
+    try:
+        return spark.read.schema(COUNTS).parquet(published(spark, f"{root}/counts"))
+    except AnalysisException:
+        return spark.createDataFrame([], COUNTS)
+
+
+def standings(spark: SparkSession, root: str, counts: DataFrame, roster: DataFrame) -> DataFrame:
+    epochs = spark.read.schema("epoch_index BIGINT").parquet(f"{root}/epochs")
+    return T.standings_from_counts(counts.where("n > 0").select("epoch_index", "id", "n"), epochs, roster)
+
+
+def count_ballots(cmds: DataFrame, roster: DataFrame, root: str) -> None:
+    """Keep the counts per epoch, and the standings that follow, current over a stream of commands."""
+
+    def handle(changes: DataFrame, batch: int) -> None:
+        spark = changes.sparkSession
+        before = latest_counts(spark, root)
+        last = before.agg(F.max("batch")).first()[0]
+        if last is not None and last >= batch:
+            return
+        gained = changes.select("epoch_index", F.col("candidate_id").alias("id"), F.lit(1).alias("n"))
+        lost = changes.where("previous_candidate_id != ''").select(
+            F.col("previous_epoch_index").alias("epoch_index"), F.col("previous_candidate_id").alias("id"), F.lit(-1).alias("n")
+        )
+        moved = gained.unionByName(lost).where(F.col("epoch_index") != NO_EPOCH)
+        after = before.drop("batch").unionByName(moved).groupBy("epoch_index", "id").agg(F.sum("n").alias("n"))
+        publish(after.withColumn("batch", F.lit(batch).cast("bigint")), f"{root}/counts")
+        publish(standings(spark, root, latest_counts(spark, root), roster), f"{root}/standings")
+
+    changes = ballot_changes(cmds, roster)
+    finish(changes.writeStream.outputMode("append").foreachBatch(handle), f"{root}/_checkpoint-ballots")
