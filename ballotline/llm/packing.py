@@ -1,22 +1,26 @@
-"""Packing documents into training sequences of one length.
+"""Packing documents into training sequences of several lengths.
 
 Documents belong to tiers by the context they need (the smallest tier that
-holds them); longer ones are cut into whole windows and a rest.  The plan is
-made from the number of pieces of each length, which is at most one number per
-token position of a window, however many documents there are.  Tier by tier,
-from the longest, a window is opened with the longest pieces left and its gap
-filled with the longest pieces that still fit, from the same or shorter tiers;
-the same filling is repeated as often as the counts allow.  Pieces are then
-dealt to their places by their rank among pieces of equal length.
-
-Windows are numbered by how uneven their pieces are, and steps take every
-k-th window, so that all steps of a training run get a like share of long and
-short documents.
+holds them); those beyond the longest tier are cut into whole windows and a
+rest.  Tier by tier, from the longest, a window is opened with the longest
+pieces left and its gap filled with the longest pieces that still fit, from the
+same or shorter tiers.  The longest tier's windows may end in padding.  A
+shorter tier's window is only used where its pieces fill it exactly, so short
+sequences are never padded; pieces without such a match fill longest windows.
+
+The plan is made from the number of pieces of each length, which is at most one
+number per token position of a window, however many documents there are.  The
+same filling is repeated as often as the counts allow.  Pieces are then dealt to
+their places by their rank among pieces of equal length.
+
+Sequences are numbered by their attention work, and steps take every k-th one,
+so that all steps of a training run get a like share of every tier and of long
+and short documents.
 """
 
 from __future__ import annotations
 
-from bisect import bisect_right, insort
+from bisect import bisect_right
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -73,27 +77,39 @@ def encode_pieces(
     )
 
 
-def plan_windows(counts: dict[int, int], tiers: tuple[int, ...] = TIERS) -> list[tuple[list[tuple[int, int]], int]]:
-    """Fillings of windows and how often each is used.
+Filling = list[tuple[int, int]]  # (length of a piece, how many side by side)
 
-    ``counts`` has the number of pieces of each length.  A filling lists
-    (length, how many side by side).  Every piece is placed exactly once.
+
+def fill_window(window: int, lengths: list[int], left: dict[int, int]) -> tuple[Filling, int]:
+    """The longest pieces that fit, one length after the other, and the gap that stays."""
+    gap, filling, top = window, [], len(lengths)
+    while gap and (top := bisect_right(lengths, gap, hi=top)):
+        length = lengths[top - 1]
+        side_by_side = min(gap // length, left[length])
+        filling.append((length, side_by_side))
+        gap -= length * side_by_side
+        top -= 1
+    return filling, gap
+
+
+def plan_windows(counts: dict[int, int], tiers: tuple[int, ...] = TIERS) -> list[tuple[int, Filling, int]]:
+    """Windows as (size, filling, how often it is used).
+
+    ``counts`` has the number of pieces of each length.  Every piece is placed
+    exactly once, and windows below the longest size are full.
     """
-    window = tiers[-1]
     left = {n: c for n, c in counts.items() if c}
     lengths = sorted(left)
     plan = []
-    for low in [*tiers[-2::-1], 0]:  # the shortest length of a tier lies above the next shorter one
-        while lengths and lengths[-1] > low:
-            gap, filling, top = window, [], len(lengths)
-            while gap and (top := bisect_right(lengths, gap, hi=top)):
-                length = lengths[top - 1]
-                side_by_side = min(gap // length, left[length])
-                filling.append((length, side_by_side))
-                gap -= length * side_by_side
-                top -= 1
+    for size, shorter in zip(tiers[::-1], [*tiers[-2::-1], 0]):
+        while lengths and lengths[-1] > shorter:
+            used = size
+            filling, gap = fill_window(size, lengths, left)
+            if gap and size < tiers[-1]:
+                used = tiers[-1]
+                filling, gap = fill_window(used, lengths, left)
             times = min(left[length] // n for length, n in filling)
-            plan.append((filling, times))
+            plan.append((used, filling, times))
             for length, n in filling:
                 left[length] -= n * times
                 if not left[length]:
@@ -101,23 +117,23 @@ def plan_windows(counts: dict[int, int], tiers: tuple[int, ...] = TIERS) -> list
     return plan
 
 
-def places(plan: list[tuple[list[tuple[int, int]], int]]) -> np.ndarray:
-    """Where pieces go: rows of (length, first rank, side by side, first window, offset).
+def places(plan: list[tuple[int, Filling, int]]) -> np.ndarray:
+    """Where pieces go: rows of (length, first rank, side by side, first window, offset, window size).
 
     Windows with the most attention work come first, so that dealing them out
     in turn balances the steps.
     """
     rank: dict[int, int] = {}
-    rows: list[tuple[int, int, int, int, int]] = []
+    rows: list[tuple[int, int, int, int, int, int]] = []
     first = 0
-    for filling, times in sorted(plan, key=lambda x: -sum(n * length**2 for length, n in x[0])):
+    for size, filling, times in sorted(plan, key=lambda x: -sum(n * length**2 for length, n in x[1])):
         offset = 0
         for length, n in filling:
-            insort(rows, (length, rank.get(length, 0), n, first, offset))
+            rows.append((length, rank.get(length, 0), n, first, offset, size))
             rank[length] = rank.get(length, 0) + n * times
             offset += length * n
         first += times
-    return np.array(rows, dtype=np.int64).reshape(-1, 5)
+    return np.array(sorted(rows), dtype=np.int64).reshape(-1, 6)
 
 
 def pack(
@@ -130,11 +146,11 @@ def pack(
     text_col: str = "text",
     parts: int = 256,
 ) -> DataFrame:
-    """Pack all documents into sequences of at most the longest tier.
+    """Pack all documents into sequences as long as one of the tiers (ascending).
 
     One row per piece: ``doc_id``, ``start``, ``length``, ``ids_crc32``,
-    ``doc_tokens``, ``sequence_id``, ``offset``, ``tier`` (context size the
-    piece needs) and ``step``.  Repeated rows are packed as often as they
+    ``doc_tokens``, ``sequence_id``, ``offset``, ``tier`` (length of the
+    sequence) and ``step``.  Repeated rows are packed as often as they
     occur; an empty table gives no rows.  ``parts`` splits pieces of one
     length among tasks, as many documents can have the same length.
     """
@@ -146,7 +162,7 @@ def pack(
     counts = {r["length"]: r["n"] for r in sizes.groupBy("length").agg(F.sum("n").alias("n")).collect()}
     plan = plan_windows(counts, tiers)
     table = places(plan)
-    steps = max(1, -(-sum(times for _, times in plan) // step_sequences))
+    steps = max(1, -(-sum(times for *_, times in plan) // step_sequences))
 
     before = F.sum("n").over(Window.partitionBy("length").orderBy("part")) - F.col("n")
     within = F.row_number().over(Window.partitionBy("length", "part").orderBy("doc_id", "start")) - 1
@@ -156,7 +172,6 @@ def pack(
         .withColumn("rank", F.col("before") + F.col("within"))
         .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "rank")
     )
-    tier_sizes = np.array(tiers, dtype=np.int64)
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         starts = table[:, 0] << 48 | table[:, 1]
@@ -164,10 +179,10 @@ def pack(
             if not batch.num_rows:
                 continue
             length, rank = (batch.column(c).to_numpy(zero_copy_only=False) for c in ("length", "rank"))
-            _, first_rank, n, first, offset = table[np.searchsorted(starts, length << 48 | rank, side="right") - 1].T
+            _, first_rank, n, first, offset, size = table[np.searchsorted(starts, length << 48 | rank, side="right") - 1].T
             window, slot = np.divmod(rank - first_rank, n)
             sequence = first + window
-            new = [sequence, offset + slot * length, tier_sizes[np.searchsorted(tier_sizes, length)], sequence % steps]
+            new = [sequence, offset + slot * length, size, sequence % steps]
             yield pa.RecordBatch.from_arrays(
                 [*batch.columns[:5], *[pa.array(x, pa.int64()) for x in new]],
                 [*batch.schema.names[:5], "sequence_id", "offset", "tier", "step"],

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections import Counter
 from itertools import combinations
 
 import numpy as np
@@ -63,6 +64,26 @@ def test_packing_places_every_token_once(odd):
         assert at <= 256
 
 
+def test_packing_makes_full_sequences_of_every_tier():
+    random = np.random.default_rng(5)
+    lengths, times = np.unique(np.minimum(random.lognormal(5, 1.2, 50_000).astype(int) + 1, 4096), return_counts=True)
+    counts = dict(zip(lengths.tolist(), times.tolist()))
+    plan = packing.plan_windows(counts)
+    placed, sizes, long_gap = Counter(), Counter(), 0
+    for size, filling, n in plan:
+        tokens = sum(length * side_by_side for length, side_by_side in filling)
+        assert tokens == size or tokens < size == 4096
+        long_gap += (size - tokens) * n
+        sizes[size] += n
+        for length, side_by_side in filling:
+            placed[length] += side_by_side * n
+    assert placed == counts
+    assert set(sizes) == {512, 1024, 2048, 4096}
+    assert long_gap < 0.002 * sum(length * n for length, n in counts.items())
+    mixed = [f for size, f, _ in plan if size == 4096 and f[0][0] > 2048 and f[-1][0] <= 512]
+    assert mixed  # gaps of long windows are filled from shorter tiers
+
+
 def test_index_remembers_earlier_batches(spark, odd):
     index = exactdup.DigestIndex(spark, f"seen_{uuid.uuid4().hex[:8]}", fresh_dir(spark, "test-index"), buckets=4)
     first = {r["doc_id"]: r for r in exactdup.deduplicate(odd, index).collect()}
