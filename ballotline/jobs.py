@@ -27,8 +27,10 @@ from ballotline.operators import activity as A
 from ballotline.operators import audit as AU
 from ballotline.operators import ballots as B
 from ballotline.operators import commands as C
+from ballotline.operators import influence as IN
 from ballotline.operators import leaders as L
 from ballotline.operators import links as LI
+from ballotline.operators import spelling as SP
 from ballotline.operators import tallies as T
 from ballotline.operators.buckets import SeqRange, seq_range
 from ballotline.plans import batches as BA
@@ -372,6 +374,12 @@ def standings_without_candidate(spark: SparkSession, base_dir: str) -> DataFrame
     return T.standings_without_candidate(B.validate_candidates(t.cmds, t.roster), t.roster)
 
 
+def standings_seen_by_voters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which standings each voter had last been shown when they voted."""
+    t = Tables(spark, base_dir)
+    return IN.standings_seen_by_voters(t.cmds, t.ballots, t.roster, t.span)
+
+
 def lead_changes(spark: SparkSession, base_dir: str) -> DataFrame:
     t = Tables(spark, base_dir)
     return L.lead_changes(t.ballots, t.roster, t.span)
@@ -486,6 +494,12 @@ def submission_replies(spark: SparkSession, base_dir: str, out_dir: str | None =
 # Audits
 
 
+def misspelt_votes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Senders left without a ballot only by the spelling of their vote."""
+    t = Tables(spark, base_dir)
+    return SP.misspelt_votes(C.parse_commands(t.cmds), t.ballots, t.roster)
+
+
 def linked_voters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Addresses linked by claimed identities, to see whether one person holds several ballots."""
     t = Tables(spark, base_dir)
