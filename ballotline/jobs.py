@@ -35,6 +35,7 @@ from ballotline.operators import tallies as T
 from ballotline.operators.buckets import SeqRange, seq_range
 from ballotline.plans import batches as BA
 from ballotline.plans import nightly as NI
+from ballotline.plans import published as PU
 from ballotline.plans import replay as R
 from ballotline.plans import sessions as SE
 from ballotline.schemas import QUARANTINE, SESSION_INPUTS, SESSION_NOTICES
@@ -48,6 +49,10 @@ from ballotline.sources.roster import for_each_candidate
 
 
 SUBMISSION_REPLIES = "submission_id BIGINT, network STRING, reply STRING, reason STRING"
+RESTORED_BALLOTS = (
+    "session_id STRING, user STRING, candidate_id STRING, source STRING, epoch_index BIGINT, input_index BIGINT, "
+    "seq BIGINT, session STRING"
+)
 
 _COMMANDS: dict[tuple, str] = {}
 
@@ -471,6 +476,39 @@ def notice_diff(spark: SparkSession, base_dir: str) -> DataFrame:
     return SE.notice_diff(t.session_inputs, t.session_notices, t.roster)
 
 
+def restore_ballots(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ballots of every recorded session, rebuilt from its inputs and published replies.
+
+    Each session's ballots and vote counters are written apart from those of
+    others; ``restored_state`` reads them for a run that continues the session.
+    """
+    t = Tables(spark, base_dir)
+    out = out_dir or ST.standing_folder(spark, "restored", base_dir)
+    steps = PU.transcripts(t.session_inputs, t.session_notices)
+    ballots = PU.restore_ballots(steps, t.roster, t.skew)
+    ST.publish(ballots.withColumn("session", F.col("session_id")), f"{out}/ballots", ("session",))
+    restored = spark.read.schema(RESTORED_BALLOTS).parquet(ST.published(spark, f"{out}/ballots"))
+    counters = PU.session_counters(steps, restored, t.roster)
+    ST.publish(counters.withColumn("session", F.col("session_id")), f"{out}/counters", ("session",))
+    return restored.drop("seq", "session")
+
+
+def restored_state(spark: SparkSession, folder: str, session_id: str) -> tuple[DataFrame, DataFrame]:
+    """A restored session's ballots and counters, as ``BallotStore.open`` takes them."""
+    tables = {"ballots": RESTORED_BALLOTS, "counters": "session_id STRING, id STRING, votes BIGINT, session STRING"}
+    ballots, counters = (
+        spark.read.schema(schema).parquet(ST.published(spark, f"{folder}/{name}")).where(F.col("session") == session_id)
+        for name, schema in tables.items()
+    )
+    return ballots.select("user", "candidate_id", "seq"), counters.select("id", "votes")
+
+
+def verify_published_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Vote counts in published candidate lists that the published votes contradict."""
+    t = Tables(spark, base_dir)
+    return PU.wrong_counts(PU.transcripts(t.session_inputs, t.session_notices))
+
+
 def submission_replies(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The reply every typed command gets on its network.
 

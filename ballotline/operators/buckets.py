@@ -101,3 +101,19 @@ def strict_prefix(df: DataFrame, key: str, value: str, fn: str, out: str, span:
         .withColumn(out, combine(F.col("_carry"), F.col("_inside")))
         .drop("_bucket", "_carry", "_inside")
     )
+
+
+def sums_before(df: DataFrame, key: str, values: list[str], span: int, partition: list[str]) -> DataFrame:
+    """Replace each of ``values`` by its sum over rows with a lower ``key``.
+
+    Only rows with the same ``partition`` values count; these are never null.
+    Works on two levels, as ``strict_prefix`` does.
+    """
+    with_b = df.withColumn("_bucket", bucket_of(F.col(key), span))
+    per_bucket = with_b.groupBy(*partition, "_bucket").agg(*[F.sum(v).alias(f"_carry_{v}") for v in values])
+    earlier = Window.partitionBy(*partition).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_bucket.withColumns({f"_carry_{v}": F.sum(f"_carry_{v}").over(earlier) for v in values})
+    inside = Window.partitionBy(*partition, "_bucket").orderBy(F.col(key)).rangeBetween(Window.unboundedPreceding, -1)
+    scanned = with_b.withColumns({v: F.sum(v).over(inside) for v in values})
+    total = {v: F.coalesce(v, F.lit(0)) + F.coalesce(f"_carry_{v}", F.lit(0)) for v in values}
+    return scanned.join(carry, [*partition, "_bucket"]).withColumns(total).drop("_bucket", *[f"_carry_{v}" for v in values])
