@@ -102,7 +102,7 @@ def learn(
 
     used = {r["lang"]: r["n"] for r in sample.groupBy("lang").agg(F.count("*").alias("n")).collect()}
     least = F.element_at(
-        F.create_map(*[F.lit(x) for lang, n in used.items() for x in (lang, max(2.0, least_share * n))]), F.col("lang")
+        F.create_map(*[F.lit(x) for lang, n in used.items() for x in (lang, max(min(2.0, n), least_share * n))]), F.col("lang")
     ) if used else F.lit(0.0)
     common = (
         map_batches(sample.select("text", "lang"), make, "lang string, gram bigint, n bigint")
