@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ballotline import schemas
 from ballotline.operators import commands as C
 from ballotline.plans import replay as R
+from ballotline.session import configure
 from ballotline.sources import inputs as I
 from ballotline.sources import notices as N
 from tests.helpers import raw_log
@@ -44,3 +45,14 @@ def test_notices_are_sorted_before_they_are_rendered(spark, tmp_path):
     plan = notices._jdf.queryExecution().optimizedPlan().toString()
     assert plan.index("AS payload") < plan.index("Sort [epoch_index")
     assert "AS payload" not in plan[plan.index("Sort [epoch_index"):]
+
+
+def test_pages_hold_many_list_replies(spark):
+    configure(spark)
+    assert int(spark.conf.get("parquet.page.size")) > 100 * 2 * 40_000
+
+
+def test_replay_stores_texts_once(spark, tmp_path):
+    paths = R.replay(commands(spark, tmp_path), long_roster(spark), f"{tmp_path}/replay", span=1000)
+    assert "payload" not in spark.read.parquet(paths["decisions"]).columns
+    assert spark.read.parquet(paths["commands"]).where("payload is not null").count() == 0
