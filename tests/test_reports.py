@@ -8,7 +8,14 @@ from collections import Counter, defaultdict
 import pytest
 
 from ballotline import jobs
+from ballotline.operators.activity import sender_anomaly_scores
+from ballotline.operators.ballots import decide
+from ballotline.operators.commands import commands, materialize
+from ballotline.session import fresh_dir
+from ballotline.sources.inputs import collapse_copies
+from ballotline.sources.roster import default_roster
 from tests import model
+from tests.helpers import raw_log
 
 
 @pytest.fixture(scope="module")
@@ -126,3 +133,16 @@ def test_turnout_daily_and_running(spark, small_dir, world):
         running_rows[seq] = (cid, counts[cid])
     got = {r.seq: (r.candidate_id, r.votes) for r in jobs.running_tally(spark, small_dir).collect()}
     assert got == running_rows
+
+
+def test_sender_profiles_are_worked_out_once(spark):
+    # made-up inputs: one sender polls, the others vote once
+    log = raw_log(spark, [(n, f"0x{n % 4 * (n < 8)}", '{"action": "LIST_ALL"}' if n > 3 else '{"action": "VOTE", "candidate_id": "C01"}')
+                          for n in range(40)])
+    cmds = materialize(commands(collapse_copies(log)), fresh_dir(spark, "commands"))
+    scores = sender_anomaly_scores(cmds, decide(cmds, default_roster(spark)))
+    assert {r["msg_sender"]: (r["inputs"], r["votes"], r["reads"]) for r in scores.collect()} == {
+        "0x0": (34, 1, 33), "0x1": (2, 1, 1), "0x2": (2, 1, 1), "0x3": (2, 1, 1)
+    }
+    plan = scores._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan
