@@ -2,8 +2,9 @@
 
 Texts are cut at single spaces, where neither supported vocabulary merges
 across, and each distinct piece is encoded once for as long as it is
-remembered.  Texts where such a cut could change the ids (a space amid other
-white space, or a special token) are encoded whole.
+remembered.  Pieces are made of words, line breaks and trailing signs, so that a
+word is encoded once wherever it stands.  Texts where such a cut could change the
+ids (a space amid other white space, or a special token) are encoded whole.
 """
 
 from __future__ import annotations
@@ -17,9 +18,15 @@ from tokenizers import Tokenizer
 
 # A space between two other white-space characters belongs to their run.
 INNER_SPACE = re.compile(r"\s \s")
+# A line break that is not between two visible characters belongs to a longer run or an edge.
+WIDE_BREAK = re.compile(r"\s\n|\n\s|\A\n|\n\Z")
 # Marks that always form a token of their own after a letter.
 MARKS = frozenset(".,;:!?)")
+# Signs that the split patterns keep together, and apart from the letters before them.
+SIGNS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 REMEMBERED = 500_000
+# Words with signs are remembered up to this length, where they come often; longer ones are put together again.
+SHORT = 8
 
 
 def byte_alphabet() -> dict[int, str]:
@@ -41,20 +48,30 @@ def trim(known: dict, most: int) -> None:
 
 
 class Pieces(dict):
-    """Piece of text -> its ids as little-endian unsigned 32-bit integers."""
+    """Piece of text -> its ids as little-endian unsigned 32-bit integers.
+
+    ``prefix`` stands before each piece; ``bare`` are the pieces without one, by default these.
+    """
 
     alphabet = byte_alphabet()
 
-    def __init__(self, tokenizer: Tokenizer, prefix: str):
+    def __init__(self, tokenizer: Tokenizer, prefix: str, bare: Pieces | None = None):
         super().__init__()
         self.tokenizer, self.model, self.prefix = tokenizer, tokenizer.model, prefix
-        self.marks = {mark: self.whole(mark) for mark in MARKS}
+        self.coded_prefix = self.coded(prefix)
+        self.bare = self if bare is None else bare
+        self.id_bytes = [i.to_bytes(4, "little") for i in range(1 + max(tokenizer.get_vocab().values()))]
 
     def __missing__(self, piece: str) -> bytes:
         if piece.isalpha():
-            found = self.one_word(self.prefix + piece)
-        elif piece and piece[-1] in MARKS and self.stays_letters(piece[:-1]):
-            found = self[piece[:-1]] + self.marks[piece[-1]]
+            found = self.one_word(piece)
+        elif self.stays_letters(word := piece.rstrip(SIGNS)):
+            found = self[word] + self.bare[piece[len(word):]]
+            if len(piece) > SHORT:
+                return found
+        elif "\n" in piece and not WIDE_BREAK.search(piece):
+            first, *lines = piece.split("\n")
+            return self[first] + b"".join([self.bare["\n"] + self.bare[line] for line in lines])
         else:
             found = self.whole(self.prefix + piece)
         if len(piece) <= 64:
@@ -67,15 +84,19 @@ class Pieces(dict):
             return word.isalpha()
         return word.isalpha() and self.tokenizer.normalizer.normalize_str(word).isalpha()
 
+    def coded(self, text: str) -> str:
+        """A text in the characters that stand for its bytes."""
+        return text.encode().decode("latin-1").translate(self.alphabet)
+
     def one_word(self, word: str) -> bytes:
         """Ids of letters only, which the vocabulary's split pattern keeps together."""
+        plain = word
         if self.tokenizer.normalizer is not None:
-            plain = word
             word = word.lower() if word.isascii() else self.tokenizer.normalizer.normalize_str(word)
             if not word.isalpha():  # lower case can add marks, which split the word
-                return self.whole(plain)
-        coded = word.encode().decode("latin-1").translate(self.alphabet)
-        return b"".join([t.id.to_bytes(4, "little") for t in self.model.tokenize(coded)])
+                return self.whole(self.prefix + plain)
+        coded = self.coded_prefix + (word if word.isascii() else self.coded(word))
+        return b"".join([self.id_bytes[t.id] for t in self.model.tokenize(coded)])
 
     def whole(self, text: str) -> bytes:
         ids = self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -96,7 +117,7 @@ class SubwordEncoder:
         self.spaces_count = bool(self.tokenizer.encode(" ", add_special_tokens=False).ids)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.first = Pieces(self.tokenizer, "")
-        self.rest = Pieces(self.tokenizer, " ") if self.spaces_count else self.first
+        self.rest = Pieces(self.tokenizer, " ", self.first) if self.spaces_count else self.first
 
     def encode(self, text: str) -> bytes:
         """The ids of a text as little-endian unsigned 32-bit integers."""

@@ -69,3 +69,15 @@ def test_letters_that_change_in_lower_case(name):
     for text in texts:
         expected = library.encode(text, add_special_tokens=False).ids
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, text
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_remembered_without_what_surrounds_them(name):
+    rng = random.Random(3)
+    encoder, library = SubwordEncoder(read_text(tokenizer_path(name))), Tokenizer.from_file(tokenizer_path(name))
+    encoder.encode("something different.\nthree elephants***\nsomething")
+    assert {*encoder.first, *encoder.rest} == {"something", "different", ".", "\n", "three", "elephants", "***"}
+    texts = ["a\n" * 20_000 + "b"] + ["".join(rng.choices("abÉΣ\u0301\n\n\t\r .,'s*%_<|>1²", k=14)) for _ in range(3000)]
+    for text in texts:
+        expected = library.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == expected, text
